@@ -1,0 +1,116 @@
+"""Plain-SQL statements of what the history operators compute, for cross-checking.
+
+They are written for DuckDB over views named after the tables (purchase,
+product_item, purchase_extra_info, run_calendar) and follow the definitions
+directly: a snapshot per applied date, joined and compared date by date. That
+is quadratic in the number of dates, which is fine for checking small data and
+is exactly what the Spark operators avoid.
+"""
+
+from __future__ import annotations
+
+# Tie-break order of a snapshot, per log: event time, load date, then the
+# remaining columns in table order, NULL lowest.
+PURCHASE_ORDER = (
+    "transaction_datetime DESC, transaction_date DESC, purchase_partition DESC NULLS LAST, "
+    "buyer_id DESC NULLS LAST, prod_item_id DESC NULLS LAST, prod_item_partition DESC NULLS LAST, "
+    "order_date DESC NULLS LAST, release_date DESC NULLS LAST, producer_id DESC NULLS LAST, "
+    "purchase_total_value DESC NULLS LAST, purchase_status DESC NULLS LAST"
+)
+ITEM_ORDER = (
+    "transaction_datetime DESC, transaction_date DESC, product_id DESC NULLS LAST, "
+    "item_quantity DESC NULLS LAST, purchase_value DESC NULLS LAST"
+)
+EXTRA_ORDER = "transaction_datetime DESC, transaction_date DESC, subsidiary DESC NULLS LAST"
+
+APPLIED_DATES_SQL = """
+SELECT ref_date FROM (
+  SELECT ref_date, max(ref_date) OVER (ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM run_calendar
+) WHERE prev_max IS NULL OR ref_date > prev_max
+"""
+
+
+def purchase_snapshot_sql(ref_date: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY {PURCHASE_ORDER}) AS rn
+  FROM purchase WHERE transaction_date <= DATE '{ref_date}'
+) WHERE rn = 1
+"""
+
+
+def product_item_snapshot_sql(ref_date: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY prod_item_id, prod_item_partition ORDER BY {ITEM_ORDER}) AS rn
+  FROM product_item WHERE transaction_date <= DATE '{ref_date}'
+) WHERE rn = 1
+"""
+
+
+def extra_info_snapshot_sql(ref_date: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY purchase_id, purchase_partition ORDER BY {EXTRA_ORDER}) AS rn
+  FROM purchase_extra_info WHERE transaction_date <= DATE '{ref_date}'
+) WHERE rn = 1
+"""
+
+
+def purchase_state_sql(ref_date: str) -> str:
+    return f"""
+SELECT p.purchase_id, p.purchase_partition, p.buyer_id, p.producer_id, i.product_id, x.subsidiary,
+       p.purchase_status, p.order_date, p.release_date, p.purchase_total_value, i.item_quantity,
+       i.purchase_value, p.transaction_date, p.transaction_datetime
+FROM ({purchase_snapshot_sql(ref_date)}) p
+LEFT JOIN ({product_item_snapshot_sql(ref_date)}) i
+  ON p.prod_item_id = i.prod_item_id AND p.prod_item_partition = i.prod_item_partition
+LEFT JOIN ({extra_info_snapshot_sql(ref_date)}) x
+  ON p.purchase_id = x.purchase_id AND p.purchase_partition = x.purchase_partition
+"""
+
+
+def _ranked(table: str, keys: str, order: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT d.ref_date AS d, t.*, row_number() OVER (PARTITION BY d.ref_date, {keys} ORDER BY {order}) AS rn
+  FROM ({APPLIED_DATES_SQL}) d JOIN {table} t ON t.transaction_date <= d.ref_date
+) WHERE rn = 1
+"""
+
+
+# The history over every applied date, built date by date: the state of each
+# purchase on each applied date, rows equal to the previous date's dropped,
+# each interval closed by the next version's start.
+HISTORY_BY_DATE_SQL = f"""
+WITH p AS ({_ranked("purchase", "purchase_id", PURCHASE_ORDER)}),
+i AS ({_ranked("product_item", "prod_item_id, prod_item_partition", ITEM_ORDER)}),
+x AS ({_ranked("purchase_extra_info", "purchase_id, purchase_partition", EXTRA_ORDER)}),
+s AS (
+  SELECT p.d, p.purchase_id, p.purchase_partition, p.buyer_id, p.producer_id, i.product_id, x.subsidiary,
+         p.purchase_status, p.order_date, p.release_date, p.purchase_total_value, i.item_quantity,
+         i.purchase_value, p.transaction_date, p.transaction_datetime
+  FROM p
+  LEFT JOIN i ON i.d = p.d AND p.prod_item_id = i.prod_item_id AND p.prod_item_partition = i.prod_item_partition
+  LEFT JOIN x ON x.d = p.d AND p.purchase_id = x.purchase_id AND p.purchase_partition = x.purchase_partition
+),
+l AS (
+  SELECT *, lag(struct_pack(buyer_id, producer_id, product_id, subsidiary, purchase_status, order_date,
+                            release_date, purchase_total_value, item_quantity, purchase_value))
+              OVER (PARTITION BY purchase_id ORDER BY d) AS prev_t,
+            row_number() OVER (PARTITION BY purchase_id ORDER BY d) AS k
+  FROM s
+),
+v AS (
+  SELECT * FROM l
+  WHERE k = 1 OR prev_t IS DISTINCT FROM struct_pack(buyer_id, producer_id, product_id, subsidiary,
+        purchase_status, order_date, release_date, purchase_total_value, item_quantity, purchase_value)
+)
+SELECT purchase_id, purchase_partition, buyer_id, producer_id, product_id, subsidiary, purchase_status,
+       order_date, release_date, purchase_total_value, item_quantity, purchase_value,
+       d AS valid_from, lead(d) OVER (PARTITION BY purchase_id ORDER BY d) AS valid_to,
+       lead(d) OVER (PARTITION BY purchase_id ORDER BY d) IS NULL AS is_current,
+       transaction_date, transaction_datetime
+FROM v
+"""
