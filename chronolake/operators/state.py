@@ -14,7 +14,7 @@ from chronolake.schemas import LOG_KEYS, PURCHASE_STATE
 STATE_COLUMNS = PURCHASE_STATE.fieldNames()
 
 
-def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> DataFrame:
+def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame, match_flags: bool = False) -> DataFrame:
     """Enrich one row per purchase with its item and its subsidiary.
 
     ``purchases`` drives both left joins: a missing item or subsidiary, or a
@@ -22,7 +22,8 @@ def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> Data
     produce nothing. The subsidiary join runs first because both sides are
     already clustered on the purchase id; only then is the (smaller) joined
     side shuffled on the item key, where adaptive execution splits the
-    partitions of popular items.
+    partitions of popular items. ``match_flags`` adds ``_item_matched`` and
+    ``_extra_matched``, true where the join found a row.
     """
     x = extra.select(
         F.col("purchase_id").alias("_x_id"),
@@ -35,7 +36,9 @@ def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> Data
         "product_id",
         "item_quantity",
         "purchase_value",
+        F.lit(True).alias("_item_matched"),
     )
+    x = x.withColumn("_extra_matched", F.lit(True))
     with_extra = purchases.join(
         x,
         (purchases.purchase_id == x._x_id) & (purchases.purchase_partition == x._x_part),
@@ -46,6 +49,12 @@ def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> Data
         (with_extra.prod_item_id == i._i_id) & (with_extra.prod_item_partition == i._i_part),
         "left",
     )
+    if match_flags:
+        return joined.select(
+            *STATE_COLUMNS,
+            F.coalesce("_item_matched", F.lit(False)).alias("_item_matched"),
+            F.coalesce("_extra_matched", F.lit(False)).alias("_extra_matched"),
+        )
     return joined.select(*STATE_COLUMNS)
 
 
@@ -54,12 +63,14 @@ def purchase_state(
     product_item: DataFrame,
     extra_info: DataFrame,
     ref_date: dt.date | None,
+    match_flags: bool = False,
 ) -> DataFrame:
     """One row per purchase as known on ``ref_date`` (all rows when ``None``)."""
     return join_state(
         snapshot(purchase, LOG_KEYS["purchase"], ref_date),
         snapshot(product_item, LOG_KEYS["product_item"], ref_date),
         snapshot(extra_info, LOG_KEYS["purchase_extra_info"], ref_date),
+        match_flags,
     )
 
 
