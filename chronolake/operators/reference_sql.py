@@ -71,22 +71,26 @@ LEFT JOIN ({extra_info_snapshot_sql(ref_date)}) x
 """
 
 
-def _ranked(table: str, keys: str, order: str) -> str:
+def _ranked(table: str, keys: str, order: str, dates: str) -> str:
     return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT d.ref_date AS d, t.*, row_number() OVER (PARTITION BY d.ref_date, {keys} ORDER BY {order}) AS rn
-  FROM ({APPLIED_DATES_SQL}) d JOIN {table} t ON t.transaction_date <= d.ref_date
+  FROM ({dates}) d JOIN {table} t ON t.transaction_date <= d.ref_date
 ) WHERE rn = 1
 """
 
 
-# The history over every applied date, built date by date: the state of each
-# purchase on each applied date, rows equal to the previous date's dropped,
-# each interval closed by the next version's start.
-HISTORY_BY_DATE_SQL = f"""
-WITH p AS ({_ranked("purchase", "purchase_id", PURCHASE_ORDER)}),
-i AS ({_ranked("product_item", "prod_item_id, prod_item_partition", ITEM_ORDER)}),
-x AS ({_ranked("purchase_extra_info", "purchase_id, purchase_partition", EXTRA_ORDER)}),
+def history_by_date_sql(before: str | None = None) -> str:
+    """The history over the applied dates (only those before ``before`` if given), date by date.
+
+    The state of each purchase on each applied date; rows equal to the
+    previous date's dropped; each interval closed by the next version's start.
+    """
+    dates = APPLIED_DATES_SQL if before is None else f"SELECT * FROM ({APPLIED_DATES_SQL}) WHERE ref_date < DATE '{before}'"
+    return f"""
+WITH p AS ({_ranked("purchase", "purchase_id", PURCHASE_ORDER, dates)}),
+i AS ({_ranked("product_item", "prod_item_id, prod_item_partition", ITEM_ORDER, dates)}),
+x AS ({_ranked("purchase_extra_info", "purchase_id, purchase_partition", EXTRA_ORDER, dates)}),
 s AS (
   SELECT p.d, p.purchase_id, p.purchase_partition, p.buyer_id, p.producer_id, i.product_id, x.subsidiary,
          p.purchase_status, p.order_date, p.release_date, p.purchase_total_value, i.item_quantity,
@@ -114,3 +118,6 @@ SELECT purchase_id, purchase_partition, buyer_id, producer_id, product_id, subsi
        transaction_date, transaction_datetime
 FROM v
 """
+
+
+HISTORY_BY_DATE_SQL = history_by_date_sql()
