@@ -430,3 +430,62 @@ def approx_top_producers(spark: SparkSession, root: str, k: int = 50) -> DataFra
         F.sum(F.col("purchase_total_value").cast("double")).alias("approx_total_value")
     )
     return totals.orderBy(F.col("approx_total_value").desc_nulls_last(), F.col("producer_id").asc_nulls_last()).limit(k)
+
+
+# -- landed files and log storage ----------------------------------------------
+
+
+def _ingest_landed(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """Parse the landed lines of ``log`` once; write the typed log and the quarantine."""
+    from chronolake.sources import landed_csv
+
+    lines = read_table(spark, root, "landed_csv_line")
+    parsed = landed_csv.parse_lines(lines, log).persist()
+    out = fresh_dir(spark, f"landed-{log}")
+    parsed.where("_ok").select("file_name", "line_number", *landed_csv.LOG_SCHEMAS[log].fieldNames()).write.parquet(
+        f"{out}/typed"
+    )
+    parsed.where(~F.col("_ok")).select(
+        "file_name", "line_number", F.lit(log).alias("log"), "line", "reason"
+    ).write.parquet(f"{out}/quarantine")
+    parsed.unpersist()
+    return spark.read.parquet(f"{out}/typed")
+
+
+def csv_log_ingest_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Typed purchase rows of the landed purchase files; bad lines go to a quarantine table."""
+    return _ingest_landed(spark, root, "purchase")
+
+
+def csv_log_ingest_product_item(spark: SparkSession, root: str) -> DataFrame:
+    """Typed item rows of the landed item files; bad lines go to a quarantine table."""
+    return _ingest_landed(spark, root, "product_item")
+
+
+def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that are neither blank nor a header and fail parsing, with the reason."""
+    from chronolake.sources import landed_csv
+
+    return landed_csv.quarantine(read_table(spark, root, "landed_csv_line"))
+
+
+def partitioned_log_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three logs partitioned by load date; report the rows of every written partition."""
+    from chronolake.sources import log_files
+
+    out = fresh_dir(spark, "partitioned-logs")
+    parts = []
+    for name, log in _logs(spark, root).items():
+        log_files.write_partitioned_log(log, f"{out}/{name}")
+        parts.append(log_files.partition_counts(log_files.read_partitioned_log(spark, f"{out}/{name}", name), name))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def csv_export_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Export the three logs as CSV folders; return the purchase files read back."""
+    from chronolake.sources import log_files
+
+    out = fresh_dir(spark, "csv-export")
+    for name, log in _logs(spark, root).items():
+        log_files.write_log_csv(log, f"{out}/{name}")
+    return log_files.read_log_csv(spark, f"{out}/purchase", "purchase")
