@@ -45,6 +45,13 @@ def header(log: str) -> str:
     return ",".join(LOG_SCHEMAS[log].fieldNames())
 
 
+def typed_schema(log: str) -> T.StructType:
+    """Schema of parsed rows: the file and line, then the log's columns."""
+    return T.StructType(
+        [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType()), *LOG_SCHEMAS[log].fields]
+    )
+
+
 def log_of(file_name: Column) -> Column:
     """The log a landed file belongs to: the path segment after ``landing/``."""
     return F.regexp_extract(file_name, r"^landing/([^/]+)/", 1)
