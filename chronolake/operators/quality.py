@@ -14,6 +14,10 @@ Rule kinds:
   as the column's type (a number or an ISO date), a NULL bound is open.
 * ``in_set``: non-NULL values are measured and compared as exact text
   (booleans as ``true``/``false``).
+
+A column rule that names no column of the table cannot be measured; it is
+reported with every row unexpected and fails, so a broken catalogue entry
+blocks a gate instead of passing silently.
 """
 
 from __future__ import annotations
@@ -119,6 +123,15 @@ def _result(rule: Rule, n: Column, schema: T.StructType) -> Column:
             mostly.alias("mostly"),
             within.alias("success"),
         )
+    if rule.column_name is None or rule.column_name not in schema.fieldNames():
+        return F.struct(
+            *meta,
+            n.alias("element_count"),
+            F.lit(0).cast("long").alias("missing_count"),
+            n.alias("unexpected_count"),
+            mostly.alias("mostly"),
+            F.lit(False).alias("success"),
+        )
     col = F.col(rule.column_name)
     missing = F.count_if(col.isNull()).cast("long")
     unexpected = F.count_if(breaks(rule, schema)).cast("long")
@@ -183,7 +196,11 @@ def violation_rows(table: DataFrame, table_name: str, rules: list[Rule]) -> Data
     exploded; verbatim repeats give repeated output rows.
     """
     entity_id, entity_part = ENTITY_COLUMNS[table_name]
-    column_rules = [r for r in rules if r.table_name == table_name and r.rule != ROW_COUNT]
+    column_rules = [
+        r
+        for r in rules
+        if r.table_name == table_name and r.rule != ROW_COUNT and r.column_name in table.schema.fieldNames()
+    ]
     if not column_rules:
         return table.sparkSession.createDataFrame(
             [],
