@@ -15,11 +15,11 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "dateFormat": CSV_DATE_FORMAT,
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
-    # Keep blanks and quote every non-NULL field, so commas, quotes and
-    # surrounding blanks survive; a NULL is an empty, unquoted field.
+    # Keep surrounding blanks as they are; fields holding commas or quotes are
+    # quoted with doubled inner quotes; a NULL is an empty, unquoted field and
+    # an empty text a quoted empty field.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "true",
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
@@ -32,7 +32,10 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "nullValue": "",
+    # An unquoted empty field is NULL and a quoted one the empty string: the
+    # parser hands unquoted empties over as the null marker and quoted ones as
+    # the empty value, so the marker must differ from the empty string.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }
