@@ -104,14 +104,25 @@ def key_intervals(tagged: DataFrame, keys: list[str], columns: list[str]) -> Dat
 
 
 def with_null_prelude(intervals: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Prepend to every key an interval from minus infinity with NULL values."""
-    prelude = intervals.where("_first").select(
+    """Prepend to every key an interval from minus infinity with NULL values.
+
+    The prelude is emitted next to each key's first interval by one
+    ``explode``, so the intervals are computed once rather than once per
+    branch of a union.
+    """
+    own = F.struct(F.col("_start").alias("s"), F.col("_end").alias("e"), F.lit(False).alias("n"))
+    prelude = F.struct(F.lit(None).cast("date").alias("s"), F.col("_start").alias("e"), F.lit(True).alias("n"))
+    rows = intervals.select(
+        *keys,
+        *columns,
+        F.explode(F.when(F.col("_first"), F.array(prelude, own)).otherwise(F.array(own))).alias("_iv"),
+    )
+    return rows.select(
         *keys,
-        F.lit(None).cast("date").alias("_start"),
-        F.col("_start").alias("_end"),
-        *[F.lit(None).cast(intervals.schema[c].dataType).alias(c) for c in columns],
+        F.col("_iv.s").alias("_start"),
+        F.col("_iv.e").alias("_end"),
+        *[F.when(~F.col("_iv.n"), F.col(c)).alias(c) for c in columns],
     )
-    return intervals.select(*keys, "_start", "_end", *columns).unionByName(prelude)
 
 
 def _overlaps(start_a: Column, end_a: Column, start_b: Column, end_b: Column) -> Column:
