@@ -305,7 +305,9 @@ def history_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
-    """Verdict per selected table and overall; an unknown name selects all four."""
+    """Verdict per selected table and overall (an unknown name selects all four); writes the report."""
+    from chronolake import cli
+
     every = (*quality.SOURCE_TABLES, quality.HISTORY_TABLE)
     chosen = tuple(tables) if tables and all(t in every for t in tables) else every
     rules = quality.load_rules(read_table(spark, root, "quality_rule"), chosen)
@@ -313,7 +315,12 @@ def validate_tables(spark: SparkSession, root: str, tables: list[str] | None = N
     frames = {name: logs[name] for name in chosen if name in logs}
     if quality.HISTORY_TABLE in chosen:
         frames[quality.HISTORY_TABLE] = _history(spark, root)
-    return quality.table_verdicts(quality.run_suites(frames, rules))
+    results = quality.run_suites(frames, rules)
+    path = fresh_dir(spark, "validation")
+    cli.write_report(results, f"{path}/rules")
+    verdicts = quality.table_verdicts(spark.read.parquet(f"{path}/rules/parquet"))
+    cli.write_report(verdicts, f"{path}/tables")
+    return spark.read.parquet(f"{path}/tables/parquet")
 
 
 def rule_violation_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -349,11 +356,8 @@ def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_results_log(spark: SparkSession, root: str) -> DataFrame:
-    """Rule results of every applied run, appended per run under the run id."""
-    results = _replay(spark, root).rule_results
-    path = fresh_dir(spark, "rule-results")
-    results.write.partitionBy("run_id").mode("append").parquet(path)
-    return spark.read.parquet(path).select(*results.columns)
+    """Rule results of every applied run, appended per run under the run id next to the history."""
+    return _replay(spark, root).rule_results
 
 
 def quality_report_across_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -370,12 +374,17 @@ def quality_report_across_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cli_daily_load(spark: SparkSession, root: str, ref_date: dt.date | None = MERGE_DATE) -> DataFrame:
-    """Load one date (yesterday when ``None``) on top of the history of the earlier dates."""
+    """Load one date (yesterday when ``None``) on top of the history of the earlier dates.
+
+    The starting history is published first; the load then runs as the command
+    line does (first failing log stops it, report only on success).
+    """
+    from chronolake import cli
+
     day = ref_date or (dt.date.today() - dt.timedelta(days=1))
     store = HistoryStore(spark, fresh_dir(spark, "cli-history"))
     store.publish(store.write_table(_history(spark, root, before=day)), label="start")
-    rules = quality.load_rules(read_table(spark, root, "quality_rule"))
-    daily_load(spark, _logs(spark, root), rules, store, day, fail_fast=True)
+    cli.load_date(spark, root, store, day)
     return store.latest()
 
 
