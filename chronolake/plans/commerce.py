@@ -130,15 +130,30 @@ def top_n_per_group(df: DataFrame, group: str, value: str, tie: str, n: int) ->
 def top_products_per_producer(purchases: DataFrame, items: DataFrame, n: int = 2) -> DataFrame:
     """Each producer's ``n`` best products by paid revenue over purchase-item pairs.
 
-    Purchases are reduced to paid rows and items to key and product before the
-    join; every pair counts, so repeated item events multiply a purchase.
+    Every pair of a paid purchase row and an item row with the same key counts
+    the purchase's value once, so repeated item events multiply it. The pairs
+    are never built: per item key, purchases are summed per producer and item
+    rows counted per product, both map-side combined, and the two small
+    aggregates are joined, giving each (producer, product) the exact sum of
+    ``value x item rows``. A popular item therefore costs one row per producer
+    and product, not one per pair.
     """
-    p = paid(purchases).select("prod_item_id", "prod_item_partition", "producer_id", "purchase_total_value")
-    i = items.select(
-        F.col("prod_item_id").alias("_i_id"), F.col("prod_item_partition").alias("_i_part"), "product_id"
+    key = ["prod_item_id", "prod_item_partition"]
+    sold = (
+        paid(purchases)
+        .where(F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull())
+        .groupBy(*key, "producer_id")
+        .agg(F.sum("purchase_total_value").alias("_value"))
     )
-    pairs = p.join(i, (p.prod_item_id == i._i_id) & (p.prod_item_partition == i._i_part), "inner")
-    return rank_products(pairs)
+    offered = (
+        items.where(F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull())
+        .groupBy(*key, "product_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    pairs = sold.join(offered, key).select(
+        "producer_id", "product_id", (F.col("_value") * F.col("_rows")).alias("purchase_total_value")
+    )
+    return rank_products(pairs, n)
 
 
 def rank_products(pairs: DataFrame, n: int = 2) -> DataFrame:
