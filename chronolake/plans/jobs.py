@@ -389,14 +389,15 @@ def cli_daily_load(spark: SparkSession, root: str, ref_date: dt.date | None = ME
 
 
 def history_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the history as one version per applied date and read the newest back."""
+    """Publish the history as one version per applied date and read the newest back.
+
+    The history is written once; each applied date becomes a published
+    version showing the history as it stood after that date's load.
+    """
     store = HistoryStore(spark, fresh_dir(spark, "published-history"))
-    history = _history(spark, root)
-    table = store.write_table(history)
-    changed = scd2.daily_changes(store.read_table(table)).select("change_date")
+    table = store.write_table(_history(spark, root))
     dates = applied_dates(read_table(spark, root, "run_calendar"))
-    days = [r.ref_date for r in dates.join(changed, dates.ref_date == changed.change_date, "left_semi").orderBy("ref_date").collect()]
-    store.publish_series(table, days)
+    store.publish_series(table, [r.ref_date for r in dates.orderBy("ref_date").collect()])
     return store.latest()
 
 
