@@ -102,3 +102,8 @@ def late_subsidiary_versions(history: DataFrame) -> DataFrame:
         F.col("_f.subsidiary").alias("subsidiary"),
         F.datediff(F.col("_f.valid_from"), F.col("_first_from")).cast("int").alias("delay_days"),
     )
+
+
+def subsidiary_delay_distribution(late: DataFrame) -> DataFrame:
+    """How many purchases got their subsidiary after each number of days (from late_subsidiary_versions)."""
+    return late.groupBy("delay_days").agg(F.count(F.lit(1)).cast("long").alias("purchases"))

@@ -189,3 +189,16 @@ def revenue_log_vs_snapshot(log_revenue: DataFrame, snapshot_revenue: DataFrame)
         "snapshot_total",
         (F.coalesce("log_total", F.lit(0)) - F.coalesce("snapshot_total", F.lit(0))).cast(DIFF_MONEY).alias("excess"),
     )
+
+
+def producer_restatement(history: DataFrame, day: dt.date) -> DataFrame:
+    """Per producer: paid GMV as known on ``day``, as known now, and the restated difference."""
+    known = valid_on(day)
+    relevant = paid(history.where(known | F.col("is_current")))
+    return relevant.groupBy("producer_id").agg(
+        F.sum(F.when(known, F.col("purchase_total_value"))).cast(SUM_MONEY).alias("gmv_as_of"),
+        F.sum(F.when(F.col("is_current"), F.col("purchase_total_value"))).cast(SUM_MONEY).alias("gmv_now"),
+    ).withColumn(
+        "restated",
+        (F.coalesce("gmv_now", F.lit(0)) - F.coalesce("gmv_as_of", F.lit(0))).cast(DIFF_MONEY),
+    )

@@ -259,6 +259,16 @@ def gmv_restatement_by_order_date(spark: SparkSession, root: str, day: dt.date =
     return commerce.gmv_restatement(_history(spark, root), day)
 
 
+def producer_gmv_restatement(spark: SparkSession, root: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Per producer: paid GMV known on ``day``, known now, and the restatement a statement would need."""
+    return commerce.producer_restatement(_history(spark, root), day)
+
+
+def subsidiary_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number of purchases per delay in days between their first version and their subsidiary's arrival."""
+    return audits.subsidiary_delay_distribution(audits.late_subsidiary_versions(_history(spark, root)))
+
+
 def top_producers_2021(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Top producers by paid 2021 revenue summed over the raw purchase log."""
     return commerce.top_producers(read_table(spark, root, "purchase"), YEAR_START, YEAR_END, k)

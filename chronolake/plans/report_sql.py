@@ -232,3 +232,21 @@ SELECT coalesce(l.producer_id, s.producer_id) AS producer_id, CAST(l.t AS DECIMA
        CAST(coalesce(l.t, 0) - coalesce(s.t, 0) AS DECIMAL(29,2)) AS excess
 FROM l FULL JOIN s ON l.producer_id IS NOT DISTINCT FROM s.producer_id
 """
+
+
+PRODUCER_GMV_RESTATEMENT_SQL = f"""
+WITH h AS (SELECT * FROM ({_H}) WHERE release_date IS NOT NULL),
+sides AS (
+  SELECT producer_id, purchase_total_value AS a, NULL::DECIMAL(18,2) AS n FROM h
+  WHERE valid_from <= DATE '{_D}' AND (valid_to > DATE '{_D}' OR valid_to IS NULL)
+  UNION ALL
+  SELECT producer_id, NULL, purchase_total_value FROM h WHERE is_current
+)
+SELECT producer_id, CAST(sum(a) AS DECIMAL(28,2)) AS gmv_as_of, CAST(sum(n) AS DECIMAL(28,2)) AS gmv_now,
+       CAST(coalesce(sum(n), 0) - coalesce(sum(a), 0) AS DECIMAL(29,2)) AS restated
+FROM sides GROUP BY producer_id
+"""
+
+SUBSIDIARY_DELAY_DISTRIBUTION_SQL = f"""
+SELECT delay_days, count(*)::BIGINT AS purchases FROM ({LATE_SUBSIDIARY_VERSIONS_SQL}) GROUP BY delay_days
+"""

@@ -37,6 +37,8 @@ CASES = {
         report_sql.TOP_PRODUCTS_PER_PRODUCER_SNAPSHOT_SQL,
     ),
     "revenue_log_vs_snapshot": (jobs.revenue_log_vs_snapshot, report_sql.REVENUE_LOG_VS_SNAPSHOT_SQL),
+    "producer_gmv_restatement": (jobs.producer_gmv_restatement, report_sql.PRODUCER_GMV_RESTATEMENT_SQL),
+    "subsidiary_delay_distribution": (jobs.subsidiary_delay_distribution, report_sql.SUBSIDIARY_DELAY_DISTRIBUTION_SQL),
 }
 
 
