@@ -176,12 +176,15 @@ SELECT 'hoje', CAST(sum(purchase_total_value) AS DECIMAL(28,2)) FROM h WHERE is_
 
 GMV_RESTATEMENT_BY_ORDER_DATE_SQL = f"""
 WITH h AS (SELECT * FROM ({_H}) WHERE release_date IS NOT NULL),
-a AS (SELECT order_date, sum(purchase_total_value) AS g FROM h
-      WHERE valid_from <= DATE '{_D}' AND (valid_to > DATE '{_D}' OR valid_to IS NULL) GROUP BY order_date),
-n AS (SELECT order_date, sum(purchase_total_value) AS g FROM h WHERE is_current GROUP BY order_date)
-SELECT coalesce(a.order_date, n.order_date) AS order_date, CAST(a.g AS DECIMAL(28,2)) AS gmv_as_of,
-       CAST(n.g AS DECIMAL(28,2)) AS gmv_now, CAST(coalesce(n.g, 0) - coalesce(a.g, 0) AS DECIMAL(29,2)) AS restated
-FROM a FULL JOIN n ON a.order_date = n.order_date
+sides AS (
+  SELECT order_date, purchase_total_value AS a, NULL::DECIMAL(18,2) AS n FROM h
+  WHERE valid_from <= DATE '{_D}' AND (valid_to > DATE '{_D}' OR valid_to IS NULL)
+  UNION ALL
+  SELECT order_date, NULL, purchase_total_value FROM h WHERE is_current
+)
+SELECT order_date, CAST(sum(a) AS DECIMAL(28,2)) AS gmv_as_of, CAST(sum(n) AS DECIMAL(28,2)) AS gmv_now,
+       CAST(coalesce(sum(n), 0) - coalesce(sum(a), 0) AS DECIMAL(29,2)) AS restated
+FROM sides GROUP BY order_date
 """
 
 
