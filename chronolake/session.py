@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder jobs write intermediate tables to.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the one set on the
-    context with ``setCheckpointDir``). Jobs that materialise tables or keep
-    stream checkpoints need it, so a session without one is an error.
+    context with ``setCheckpointDir``). A local session without one gets a
+    fresh temporary folder of its own, since its executors share the machine;
+    on a cluster the setting is required, because a machine-local folder would
+    not be visible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
