@@ -9,7 +9,7 @@ Spark's own hash function.
 
 from __future__ import annotations
 
-from chronolake.operators.reference_sql import (
+from chronolake.operators.history_sql import (
     APPLIED_DATES_SQL,
     extra_info_snapshot_sql,
     history_by_date_sql,

@@ -38,7 +38,7 @@ def assert_same_bag(spark_rows, other_rows):
     only_a, only_b = a - b, b - a
     assert not only_a and not only_b, (
         f"{sum(only_a.values())} rows only in Spark, e.g. {list(only_a)[:3]}; "
-        f"{sum(only_b.values())} rows only in the reference, e.g. {list(only_b)[:3]}"
+        f"{sum(only_b.values())} rows only in the expected result, e.g. {list(only_b)[:3]}"
     )
 
 

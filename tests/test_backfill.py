@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators import scd2
 from chronolake.operators.backfill import backfill, backfill_over_dates
-from chronolake.operators.reference_sql import HISTORY_BY_DATE_SQL
+from chronolake.operators.history_sql import HISTORY_BY_DATE_SQL
 from chronolake.operators.state import purchase_state
 from chronolake.schemas import GMV_HIST, PRODUCT_ITEM, PURCHASE, PURCHASE_EXTRA_INFO, RUN_CALENDAR
 from chronolake.sources.tables import read_logs, read_table
