@@ -84,3 +84,55 @@ def test_partitioned_log_round_trip(spark, small):
     log_files.write_partitioned_log(log, path)
     back = log_files.read_partitioned_log(spark, path, "purchase_extra_info")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, log.collect()), key=str)
+
+
+def test_lines_written_by_a_standard_csv_writer_parse_back(spark):
+    import csv
+    import io
+    import random
+
+    from chronolake.schemas import PURCHASE
+
+    rng = random.Random(7)
+    alphabet = 'ab ,"x\t'
+    rows, lines = [], [landed_csv.header("purchase")]
+    for n in range(200):
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8))).strip(" \t") or "s"
+        row = (
+            3000000000 + n, rng.choice([None, 3]), rng.randint(-5, 999999), 5000000001, 4,
+            dt.date(2021, 1, 1) + dt.timedelta(days=rng.randint(0, 400)), rng.choice([None, dt.date(2021, 2, 3)]),
+            rng.randint(1, 99), Decimal(rng.randint(0, 10**6)) / 100, text,
+            dt.datetime(2021, 1, 1, rng.randint(0, 23), rng.randint(0, 59), rng.randint(0, 59), rng.choice([0, 5, 123456])),
+            dt.date(2021, 1, 1),
+        )
+        rows.append(row)
+        buf = io.StringIO()
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        fields = ["" if v is None else (v.isoformat(sep=rng.choice(["T", " "])) if isinstance(v, dt.datetime) else str(v)) for v in row]
+        csv.writer(buf, quoting=quoting, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if quoting == csv.QUOTE_ALL:
+            # A NULL is an empty, unquoted field.
+            line = ",".join('' if f == '""' else f for f in _split_quoted(line))
+        lines.append(line + rng.choice(["", "\r"]))
+    df = spark.createDataFrame(
+        [("landing/purchase/transaction_date=2021-01-01/batch-9.csv", k + 1, l) for k, l in enumerate(lines)], LANDED_CSV_LINE
+    )
+    assert landed_csv.quarantine(df, "purchase").count() == 0
+    parsed = landed_csv.typed_rows(df, "purchase").orderBy("line_number").select(*PURCHASE.fieldNames()).collect()
+    assert [tuple(r) for r in parsed] == rows
+
+
+def _split_quoted(line: str) -> list[str]:
+    """Split a line whose fields are all quoted back into its quoted fields."""
+    out, cur, inside = [], "", False
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        if ch == "," and not inside:
+            out.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    out.append(cur)
+    return out
