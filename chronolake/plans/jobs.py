@@ -23,7 +23,7 @@ from chronolake.functions.fingerprint import row_hash
 from chronolake.plans import audits, commerce
 from chronolake.plans.loads import replay_calendar
 from chronolake.schemas import GMV_HIST, HISTORY_COLUMNS, LOG_KEYS, SUM_MONEY
-from chronolake.session import fresh_dir
+from chronolake.session import fresh_dir, materialize
 from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_table
 
@@ -47,16 +47,6 @@ def _last_run_date(spark: SparkSession, root: str) -> dt.date:
     return read_table(spark, root, "run_calendar").agg(F.max("ref_date")).first()[0]
 
 
-def materialize(spark: SparkSession, df: DataFrame, purpose: str, schema=None) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back, cutting the lineage."""
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def _history(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame:
     """The backfilled history over the applied dates (only those before ``before`` if given)."""
     logs = _logs(spark, root)

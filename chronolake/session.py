@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins at run time
 # (broadcast when a side proves small, split skewed partitions) and coalesces
@@ -61,3 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, one per call."""
     return f"{shared_dir(spark)}/chronolake/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back.
+
+    Later steps then reuse the rows instead of computing them again, and a lost
+    executor costs a re-read, not a recomputation of everything before.
+    """
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
