@@ -7,13 +7,25 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows of a narrow table that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
 # Rows handed to Python objects at a time: long texts must not pile up in a worker.
 SLICE_ROWS = 256
 
 
+def sent_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A written, narrow table, marked to be sent to every task if it has at most ``most`` rows.
+
+    The other side of a join then stays where it is. A larger table is joined by
+    shuffling, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def map_rows(
     df: DataFrame,
     function: Callable[[Iterator[tuple]], Iterable[tuple]],

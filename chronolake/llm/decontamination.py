@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronolake.llm.batches import map_rows
+from chronolake.llm.batches import map_rows, sent_if_small
 from chronolake.llm.tables import read_corpus
 from chronolake.llm.words import ascii_words, common_length
 from chronolake.session import materialize
@@ -209,7 +209,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     bad = find_benchmark(spark, docs, benchmark).where("contaminated")
     bad = materialize(spark, bad.select(F.col("doc_id").alias("_bad_id"), F.col("_text").alias("_bad_text")).distinct(), "contaminated")
     same = F.col("doc_id").eqNullSafe(F.col("_bad_id")) & (F.xxhash64("text") == F.col("_bad_text"))
-    return docs.join(bad, same, "left_anti")
+    return docs.join(sent_if_small(bad), same, "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm.batches import map_rows
+from chronolake.llm.batches import map_rows, sent_if_small
 from chronolake.llm.graph import components
 from chronolake.llm.tables import read_corpus
 from chronolake.llm.words import ascii_words
@@ -232,7 +232,8 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float
     texts = signed.groupBy("words_key").agg(F.min(F.struct("id", "n_words", "bands")).alias("first"), F.count("*").alias("copies"))
     texts = materialize(spark, texts.select("words_key", "first.*", "copies"), "distinct-texts")
     groups = materialize(spark, bucket_groups(spark, texts), "near-compared")
-    source = docs.select(row_id(), "text").join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    compared = sent_if_small(materialize(spark, groups.select("id").distinct(), "near-compared-ids"))
+    source = docs.select(row_id(), "text").join(compared, "id", "left_semi").dropDuplicates(["id"])
     links = materialize(spark, verified_links(source, groups, threshold), "near-links")
     roots = components(spark, links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
@@ -254,14 +255,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, threshold: floa
     """``docs`` with one document of each class, the one with the smallest id. Of rows with equal ids one stays."""
     classes = materialize(spark, join_near_duplicates(spark, docs, threshold, recall), "near-classes")
     dropped = materialize(spark, classes.where("id <> class_id").select("id").distinct(), "near-dropped")
+    dropped = sent_if_small(dropped.withColumnRenamed("id", "_dropped"))
     repeated = materialize(spark, classes.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    repeated = sent_if_small(repeated.withColumnRenamed("id", "_repeated"))
     named = docs.withColumn("_row_id", row_id())
 
     def among(ids: DataFrame, how: str) -> DataFrame:
-        return named.join(ids, F.col("_row_id") == F.col("id"), how)
+        return named.join(ids, F.col("_row_id") == F.col(ids.columns[0]), how)
 
     once = among(repeated, "left_anti").unionByName(among(repeated, "left_semi").dropDuplicates(["_row_id"]))
-    return once.join(dropped, F.col("_row_id") == dropped["id"], "left_anti").select(*docs.columns)
+    return once.join(dropped, F.col("_row_id") == F.col("_dropped"), "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronolake.llm.batches import map_rows
+from chronolake.llm.batches import map_rows, sent_if_small
 from chronolake.llm.tables import read_corpus
 from chronolake.session import materialize
 
@@ -197,9 +197,7 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     without text of its own, gives an empty text.
     """
     winners = materialize(spark, vote_on_paths(pages), "host-paths").withColumnRenamed("host", "_host")
-    if winners.count() <= BROADCAST_HOSTS:
-        winners = F.broadcast(winners)
-    joined = pages.select("page_id", "url", "html").join(winners, host_of(F.col("url")) == F.col("_host"), "left")
+    joined = pages.select("page_id", "url", "html").join(sent_if_small(winners, BROADCAST_HOSTS), host_of(F.col("url")) == F.col("_host"), "left")
 
     def extract(rows: Iterator[tuple]) -> Iterable[tuple]:
         for page_id, url, source, path in rows:
