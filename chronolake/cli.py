@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from chronolake.operators import quality
 from chronolake.plans.loads import PUBLISHED, LoadResult, daily_load
-from chronolake.schemas import GMV_HIST
 from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_table
 
@@ -43,18 +42,24 @@ def load_date(spark: SparkSession, data: str, store: HistoryStore, day: dt.date
 def write_report(results: DataFrame, path: str) -> None:
     """Write rule results as Parquet plus one JSON line per rule for reading by eye."""
     results.write.mode("overwrite").parquet(f"{path}/parquet")
-    results.coalesce(1).write.mode("overwrite").json(f"{path}/json")
+    written = results.sparkSession.read.schema(results.schema).parquet(f"{path}/parquet")
+    written.coalesce(1).write.mode("overwrite").json(f"{path}/json")
 
 
 def validate(spark: SparkSession, data: str, tables: list[str] | None, history: str | None) -> DataFrame:
-    """Verdicts of the selected tables (all four when none or an unknown one is named)."""
+    """Verdicts of the selected tables (all four when none or an unknown one is named).
+
+    Without a history folder the history is left out, or refused if it was asked for by name.
+    """
     every = (*quality.SOURCE_TABLES, quality.HISTORY_TABLE)
     chosen = tuple(tables) if tables and all(t in every for t in tables) else every
+    if quality.HISTORY_TABLE in chosen and not history:
+        if tables and quality.HISTORY_TABLE in tables:
+            raise ValueError(f"--history is needed to validate {quality.HISTORY_TABLE}")
+        chosen = quality.SOURCE_TABLES
     frames = {t: read_table(spark, data, t) for t in chosen if t in quality.SOURCE_TABLES}
     if quality.HISTORY_TABLE in chosen:
-        frames[quality.HISTORY_TABLE] = (
-            HistoryStore(spark, history).latest() if history else spark.createDataFrame([], GMV_HIST)
-        )
+        frames[quality.HISTORY_TABLE] = HistoryStore(spark, history).latest()
     rules = quality.load_rules(read_table(spark, data, "quality_rule"), chosen)
     return quality.table_verdicts(quality.run_suites(frames, rules))
 

@@ -29,13 +29,14 @@ from chronolake.schemas import LOG_SCHEMAS
 LANDING_PREFIX = "landing/"
 CSV_LOGS = ("purchase", "product_item")
 
-# One field: optional blanks, then a quoted field or an unquoted run without
-# commas, then optional blanks, ending at a comma or the end of the line.
-_FIELD = r'(?:^|,)[ \t]*("(?:[^"]|"")*"|[^,]*?)[ \t]*(?=,|$)'
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# A quoted or unquoted field with its comma. A line gets a comma in front first, so
+# that every field has one. The possessive loops neither back up nor, for runs
+# without quotes, go deeper with the length of the field.
+_FIELD = r',[ \t]*+("[^"]*+(?:""[^"]*+)*+"(?=[ \t]*+(?:,|\z))|[^,]*+)'
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 QUARANTINE_COLUMNS = ["file_name", "line_number", "log", "line", "reason"]
 
@@ -58,7 +59,7 @@ def log_of(file_name: Column) -> Column:
 
 
 def _clean_line() -> Column:
-    no_cr = F.regexp_replace(F.col("line"), r"\r$", "")
+    no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.when(F.col("line_number") == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -95,7 +96,7 @@ def parse_lines(lines: DataFrame, log: str) -> DataFrame:
     cleaned = mine.withColumn("_clean", _clean_line())
     content = cleaned.where(
         (F.trim(F.col("_clean"), F.lit(" \t")) != "") & (F.col("_clean") != F.lit(header(log)))
-    ).withColumn("_fields", F.regexp_extract_all(F.col("_clean"), F.lit(_FIELD), 1))
+    ).withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("_clean")), F.lit(_FIELD), 1))
     n = len(schema.fields)
     names = schema.fieldNames()
     # Staged projections: each field's text is computed once and then typed,

@@ -136,3 +136,28 @@ def _split_quoted(line: str) -> list[str]:
             cur += ch
     out.append(cur)
     return out
+
+
+def test_long_quoted_fields_empty_first_fields_and_carriage_returns(spark):
+    from chronolake.sources.landed_csv import parse_lines
+
+    item = "1,2,3,4,5.00,2021-01-01 00:00:00,2021-01-01"
+    purchase = '1,2,3,4,5,2021-01-01,,6,7.00,"{}",2021-01-01 00:00:00,2021-01-01'
+    lines = [
+        ("product_item", 2, item + "\r", None),
+        ("product_item", 3, item + "\r\r", "bad_value"),
+        ("product_item", 4, item + "\u0085", "bad_value"),
+        ("product_item", 5, item[1:], None),
+        ("product_item", 6, item + ",", "field_count"),
+        ("purchase", 2, purchase.format("a, " * 350_000), None),
+        ("purchase", 3, purchase.format('say ""x"", twice'), None),
+    ]
+    frame = spark.createDataFrame(
+        [(f"landing/{log}/transaction_date=2021-01-01/batch-1.csv", n, line) for log, n, line, _ in lines],
+        "file_name string, line_number long, line string",
+    )
+    for log in ("product_item", "purchase"):
+        found = {r["line_number"]: r for r in parse_lines(frame, log).collect()}
+        assert {n: r["reason"] for n, r in found.items()} == {n: reason for name, n, _, reason in lines if name == log}
+    assert len(found[2]["purchase_status"]) == 1_050_000
+    assert found[3]["purchase_status"] == 'say "x", twice'
