@@ -20,7 +20,7 @@ from chronolake.session import materialize
 
 # Average number of documents in one stretch of a source's ranking. Only the
 # stretch in which the words run out is looked at document by document.
-STRETCH_ROWS = 10_000
+STRETCH_ROWS = 2_000
 # A table of one row per source is sent to every task up to this many sources.
 BROADCAST_SOURCES = 10_000
 PLAN_SCHEMA = (
