@@ -63,6 +63,19 @@ def daily_gmv(versions: DataFrame) -> DataFrame:
     )
 
 
+def buyer_repeat_rate(current: DataFrame) -> DataFrame:
+    """Per release month, how many buyers there were and which share bought more than once.
+
+    ``current`` has one row per paid purchase. Purchases without a buyer are left out.
+    """
+    month = F.trunc("release_date", "month").alias("month")
+    buyers = current.where(F.col("buyer_id").isNotNull()).groupBy(month, "buyer_id").agg(F.count("*").alias("purchases"))
+    repeats = F.count_if(F.col("purchases") > 1)
+    return buyers.groupBy("month").agg(
+        F.count("*").alias("buyers"), repeats.alias("repeat_buyers"), (repeats / F.count("*")).alias("repeat_rate")
+    )
+
+
 def daily_gmv_as_of(history: DataFrame, day: dt.date) -> DataFrame:
     """Daily GMV by subsidiary over the paid versions valid on ``day``."""
     return daily_gmv(paid(history.where(valid_on(day))))

@@ -227,6 +227,11 @@ def daily_gmv_by_subsidiary(spark: SparkSession, root: str) -> DataFrame:
     return commerce.daily_gmv(spark.table(commerce.CURRENT_VIEW))
 
 
+def buyer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's buyers with more than one paid purchase in that month."""
+    return commerce.buyer_repeat_rate(commerce.gmv_current(_history(spark, root)))
+
+
 def daily_gmv_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DATE) -> DataFrame:
     """Daily GMV by subsidiary as known on ``day``."""
     return commerce.daily_gmv_as_of(_history(spark, root), day)
