@@ -26,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 # common word fills its bin; the rare words that share it add next to nothing.
 WORD_BINS = 4096
 COMMON_WORDS = 40
+# Distinct words of a language that a task holds before it bins them.
+HELD_WORDS = 100_000
 # A language needs so many words in all to serve as a reference.
 LEAST_REFERENCE_WORDS = 2_000
 
@@ -60,9 +62,9 @@ def class_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(_CLASS, weights=counts, minlength=len(CLASSES))
 
 
-def word_bins(words: Iterable[bytes]) -> Counter[int]:
+def word_bins(words: Counter[bytes]) -> Counter[int]:
     bins: Counter[int] = Counter()
-    for word, n in Counter(words).items():
+    for word, n in words.items():
         bins[zlib.crc32(word) % WORD_BINS] += n
     return bins
 
@@ -108,14 +110,20 @@ def gather_references(docs: DataFrame) -> References:
 
     def count(rows: Iterator[tuple]) -> Iterable[tuple]:
         classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(CLASSES)))
-        words: dict[str, Counter[int]] = defaultdict(Counter)
+        words: dict[str, Counter[bytes]] = defaultdict(Counter)
+        bins: dict[str, Counter[int]] = defaultdict(Counter)
         for text, lang in rows:
             data = (text or "").encode("utf-8", "surrogatepass")
             classes[lang or ""] += class_counts(byte_counts(data))
-            words[lang or ""].update(word_bins(data.split()))
+            held = words[lang or ""]
+            held.update(data.split())
+            if len(held) > HELD_WORDS:
+                bins[lang or ""].update(word_bins(held))
+                held.clear()
         for lang, found in classes.items():
+            bins[lang].update(word_bins(words[lang]))
             yield from ((lang, -1 - i, int(n)) for i, n in enumerate(found) if n)
-            yield from ((lang, b, n) for b, n in words[lang].items())
+            yield from ((lang, b, n) for b, n in bins[lang].items())
 
     counted = map_rows(docs.select("text", "lang"), count, "lang string, bin int, n long")
     table = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
@@ -170,7 +178,7 @@ def judge(text: str | None, references: References, limits: Limits) -> tuple:
     counts, words = byte_counts(data), data.split()
     n_words, repeats = len(words), repeated_words(words)
     failed = n_words < 50 or 100 * repeats > 50 * n_words
-    characters, common = references.distances(class_counts(counts), word_bins(words))
+    characters, common = references.distances(class_counts(counts), word_bins(Counter(words)))
     near = (n_words < limits.least_words_characters or characters <= limits.characters) and (
         n_words < limits.least_words_words or common <= limits.words
     )
