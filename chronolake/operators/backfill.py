@@ -32,12 +32,9 @@ from pyspark.sql import functions as F
 from chronolake.functions.fingerprint import row_hash, tracked_struct
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators.snapshot import latest_ordering
+from chronolake.operators.state import same_item
 from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS
 
-# The calendar-day map is broadcast only while it is at most this many days;
-# beyond that the ordinary (adaptive) join takes over.
-DAY_MAP_BROADCAST_LIMIT = 2_000_000
-
 
 class EffectiveDates:
     """Maps a load date to the first applied date on or after it."""
@@ -52,8 +49,9 @@ class EffectiveDates:
             return
         ordered = Window.orderBy("ref_date")
         # One row per calendar day after the first applied date, so the map is
-        # bounded by the calendar's span in days, not by the data.
-        self.day_map = (
+        # bounded by the calendar's span in days (3.7 million for all dates of
+        # four-digit years), not by the data, and can be sent to every task.
+        self.day_map = F.broadcast(
             dates.withColumn("_prev", F.lag("ref_date").over(ordered))
             .where(F.col("_prev").isNotNull())
             .select(
@@ -61,17 +59,13 @@ class EffectiveDates:
                 F.col("ref_date").alias("_eff"),
             )
         )
-        self.span_days = (last - first).days
 
     def tag(self, log: DataFrame, date_col: str = "transaction_date") -> DataFrame:
         """Add ``eff_date`` and drop rows loaded after the last applied date."""
         if self.first is None:
             return log.where(F.lit(False)).withColumn("eff_date", F.col(date_col))
         bounded = log.where(F.col(date_col) <= F.lit(self.last))
-        day_map = self.day_map
-        if self.span_days <= DAY_MAP_BROADCAST_LIMIT:
-            day_map = F.broadcast(day_map)
-        tagged = bounded.join(day_map, bounded[date_col] == day_map["_day"], "left")
+        tagged = bounded.join(self.day_map, F.col(date_col) == F.col("_day"), "left")
         eff = F.coalesce(
             F.col("_eff"),
             F.when(F.col(date_col) <= F.lit(self.first), F.lit(self.first)),
@@ -153,10 +147,12 @@ def state_segments(purchase: DataFrame, product_item: DataFrame, extra_info: Dat
 
     One row per purchase and segment start (an applied date), with the state
     valid from there: the purchase columns, the item values and the subsidiary.
-    Consecutive segments may hold equal tracked values.
+    Consecutive segments may hold equal tracked values. Purchase rows count from
+    their ``known_date`` if they have that column, else from their load date.
     """
     eff = EffectiveDates(dates)
-    p_int = key_intervals(eff.tag(purchase), LOG_KEYS["purchase"], _PURCHASE_VALUES)
+    counts_from = "known_date" if "known_date" in purchase.columns else "transaction_date"
+    p_int = key_intervals(eff.tag(purchase, counts_from).drop("known_date"), LOG_KEYS["purchase"], _PURCHASE_VALUES)
     i_int = with_null_prelude(
         key_intervals(eff.tag(product_item), LOG_KEYS["product_item"], _ITEM_VALUES),
         LOG_KEYS["product_item"],
@@ -197,13 +193,7 @@ def state_segments(purchase: DataFrame, product_item: DataFrame, extra_info: Dat
         F.col("_end").alias("_i_end"),
         *_ITEM_VALUES,
     )
-    pxi = px.join(
-        i,
-        (px.prod_item_id == i._i_id)
-        & (px.prod_item_partition == i._i_part)
-        & _overlaps(px._start, px._end, i._i_start, i._i_end),
-        "left",
-    )
+    pxi = px.join(i, same_item(px, i) & _overlaps(px._start, px._end, i._i_start, i._i_end), "left")
     return pxi.select(
         "purchase_id",
         F.greatest("_start", "_i_start").alias("valid_from"),

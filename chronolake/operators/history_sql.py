@@ -71,24 +71,33 @@ LEFT JOIN ({extra_info_snapshot_sql(ref_date)}) x
 """
 
 
-def _ranked(table: str, keys: str, order: str, dates: str) -> str:
+RECEIVED_PURCHASES_SQL = """
+(SELECT e.*, r.received_at FROM purchase e LEFT JOIN (SELECT DISTINCT * FROM purchase_receipt) r
+ ON e.purchase_id = r.purchase_id AND e.transaction_datetime = r.transaction_datetime)
+"""
+RECEIVED_IN_TIME = "(t.received_at IS NULL OR t.received_at < d.ref_date + INTERVAL 30 HOUR)"
+
+
+def _ranked(table: str, keys: str, order: str, dates: str, seen: str = "true") -> str:
     return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT d.ref_date AS d, t.*, row_number() OVER (PARTITION BY d.ref_date, {keys} ORDER BY {order}) AS rn
-  FROM ({dates}) d JOIN {table} t ON t.transaction_date <= d.ref_date
+  FROM ({dates}) d JOIN {table} t ON t.transaction_date <= d.ref_date AND {seen}
 ) WHERE rn = 1
 """
 
 
-def history_by_date_sql(before: str | None = None) -> str:
+def history_by_date_sql(before: str | None = None, as_received: bool = False) -> str:
     """The history over the applied dates (only those before ``before`` if given), date by date.
 
     The state of each purchase on each applied date; rows equal to the
     previous date's dropped; each interval closed by the next version's start.
+    With ``as_received`` a date sees only purchase events received in time.
     """
     dates = APPLIED_DATES_SQL if before is None else f"SELECT * FROM ({APPLIED_DATES_SQL}) WHERE ref_date < DATE '{before}'"
+    source, seen = (RECEIVED_PURCHASES_SQL, RECEIVED_IN_TIME) if as_received else ("purchase", "true")
     return f"""
-WITH p AS ({_ranked("purchase", "purchase_id", PURCHASE_ORDER, dates)}),
+WITH p AS ({_ranked(source, "purchase_id", PURCHASE_ORDER, dates, seen)}),
 i AS ({_ranked("product_item", "prod_item_id, prod_item_partition", ITEM_ORDER, dates)}),
 x AS ({_ranked("purchase_extra_info", "purchase_id, purchase_partition", EXTRA_ORDER, dates)}),
 s AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.functions.fingerprint import row_hash
@@ -14,6 +14,21 @@ from chronolake.schemas import LOG_KEYS, PURCHASE_STATE
 STATE_COLUMNS = PURCHASE_STATE.fieldNames()
 
 
+def same_item(purchases: DataFrame, items: DataFrame) -> Column:
+    """The join of purchases to their item, given as ``_i_id`` and ``_i_part``.
+
+    Items come out of an aggregate on their key, and Spark would join them as
+    they are clustered. It splits the purchases of a popular item over several
+    tasks only where both sides are shuffled for the join itself; the hash as a
+    third key asks for that.
+    """
+    return (
+        (F.xxhash64(purchases.prod_item_id, purchases.prod_item_partition) == F.xxhash64(items._i_id, items._i_part))
+        & (purchases.prod_item_id == items._i_id)
+        & (purchases.prod_item_partition == items._i_part)
+    )
+
+
 def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame, match_flags: bool = False) -> DataFrame:
     """Enrich one row per purchase with its item and its subsidiary.
 
@@ -44,11 +59,7 @@ def join_state(purchases: DataFrame, items: DataFrame, extra: DataFrame, match_f
         (purchases.purchase_id == x._x_id) & (purchases.purchase_partition == x._x_part),
         "left",
     )
-    joined = with_extra.join(
-        i,
-        (with_extra.prod_item_id == i._i_id) & (with_extra.prod_item_partition == i._i_part),
-        "left",
-    )
+    joined = with_extra.join(i, same_item(with_extra, i), "left")
     if match_flags:
         return joined.select(
             *STATE_COLUMNS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,17 @@ def gmv_as_of(history: DataFrame, start: dt.date, end: dt.date, as_of_dates: dic
     return wide.selectExpr(f"stack({len(as_of_dates)}, {stack}) AS (momento, gmv)")
 
 
+def gmv_of_states(states: dict[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:
+    """Paid GMV of orders in ``[start, end]`` in each labelled purchase state."""
+    parts = [
+        paid(state.where(F.col("order_date").between(F.lit(start), F.lit(end))))
+        .agg(money_sum().alias("gmv"))
+        .select(F.lit(label).alias("momento"), "gmv")
+        for label, state in states.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def gmv_restatement(history: DataFrame, day: dt.date) -> DataFrame:
     """Per order date: paid GMV known on ``day``, known now, and the difference."""
     known = valid_on(day)

@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators import integrity, quality, scd2
 from chronolake.operators.backfill import backfill_over_dates
+from chronolake.operators.receipts import with_known_date
 from chronolake.operators.snapshot import snapshot
 from chronolake.operators.state import purchase_state
 from chronolake.functions.fingerprint import row_hash
-from chronolake.plans import audits, commerce
+from chronolake.plans import audits, commerce, ledgers
 from chronolake.plans.loads import replay_calendar
-from chronolake.schemas import GMV_HIST, HISTORY_COLUMNS, LOG_KEYS, SUM_MONEY
+from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS, SUM_MONEY
 from chronolake.session import fresh_dir, materialize
 from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_table
@@ -57,7 +58,7 @@ def _history(spark: SparkSession, root: str, before: dt.date | None = None) -> D
 
 
 def _stored_history(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame:
-    return materialize(spark, _history(spark, root, before), "history", GMV_HIST).select(*HISTORY_COLUMNS)
+    return materialize(spark, _history(spark, root, before), "history").select(*HISTORY_COLUMNS)
 
 
 def _state(spark: SparkSession, root: str, ref_date: dt.date | None, match_flags: bool = False) -> DataFrame:
@@ -65,6 +66,22 @@ def _state(spark: SparkSession, root: str, ref_date: dt.date | None, match_flags
     return purchase_state(logs["purchase"], logs["product_item"], logs["purchase_extra_info"], ref_date, match_flags)
 
 
+def _state_known_on(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """What the history shows on ``day`` (now when ``None``): the state of the last applied date up to it."""
+    dates = applied_dates(read_table(spark, root, "run_calendar"))
+    if day is not None:
+        dates = dates.where(F.col("ref_date") <= F.lit(day))
+    last = dates.agg(F.max("ref_date")).first()[0]
+    return _state(spark, root, last).where(F.lit(last is not None))
+
+
+def _history_as_received(spark: SparkSession, root: str) -> DataFrame:
+    logs = _logs(spark, root)
+    known = with_known_date(logs["purchase"], read_table(spark, root, "purchase_receipt"))
+    dates = applied_dates(read_table(spark, root, "run_calendar"))
+    return backfill_over_dates(known, logs["product_item"], logs["purchase_extra_info"], dates)
+
+
 # -- snapshots and states -------------------------------------------------------
 
 
@@ -137,6 +154,22 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return _stored_history(spark, root)
 
 
+def history_as_received(spark: SparkSession, root: str) -> DataFrame:
+    """The history in which each load sees only the purchase events received before it started."""
+    return materialize(spark, _history_as_received(spark, root), "history-as-received").select(*HISTORY_COLUMNS)
+
+
+def rebuild_drift_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """How far a plain rebuild would rewrite what was known on each applied date."""
+    dates = applied_dates(read_table(spark, root, "run_calendar"))
+    return ledgers.rebuild_drift(_history_as_received(spark, root), _history(spark, root), dates)
+
+
+def field_change_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every changed field of every purchase, with its date and both values."""
+    return ledgers.field_changes(_history(spark, root))
+
+
 def classify_changes(spark: SparkSession, root: str, ref_date: dt.date = MERGE_DATE) -> DataFrame:
     """NEW, CHANGED or UNCHANGED per purchase on ``ref_date`` against the history of the earlier dates."""
     history = _history(spark, root, before=ref_date)
@@ -229,12 +262,22 @@ def daily_gmv_by_subsidiary(spark: SparkSession, root: str) -> DataFrame:
 
 def buyer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's buyers with more than one paid purchase in that month."""
-    return commerce.buyer_repeat_rate(commerce.gmv_current(_history(spark, root)))
+    return commerce.buyer_repeat_rate(commerce.paid(_state_known_on(spark, root)))
+
+
+def gmv_adjustment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """GMV booked by the month it became known, later corrections as adjustments."""
+    return ledgers.gmv_adjustments(_history(spark, root))
+
+
+def purchase_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases whose total differs from price times quantity of their item when they were ordered."""
+    return ledgers.value_differences(read_table(spark, root, "purchase"), read_table(spark, root, "product_item"))
 
 
 def daily_gmv_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DATE) -> DataFrame:
     """Daily GMV by subsidiary as known on ``day``."""
-    return commerce.daily_gmv_as_of(_history(spark, root), day)
+    return commerce.daily_gmv(commerce.paid(_state_known_on(spark, root, day)))
 
 
 def gmv_as_of_report(
@@ -246,7 +289,7 @@ def gmv_as_of_report(
 ) -> DataFrame:
     """Paid GMV of an order period as known on ``as_of`` and as known now."""
     labels = {f"em {as_of.strftime('%d/%m/%Y')}": as_of, "hoje": None}
-    return commerce.gmv_as_of(_history(spark, root), start, end, labels)
+    return commerce.gmv_of_states({label: _state_known_on(spark, root, day) for label, day in labels.items()}, start, end)
 
 
 def gmv_restatement_by_order_date(spark: SparkSession, root: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
@@ -409,12 +452,21 @@ def history_publish(spark: SparkSession, root: str) -> DataFrame:
 # -- approximate reports -------------------------------------------------------
 
 
+def _approx_count(column: str) -> Column:
+    """Approximate distinct count with an error of about 0.7%.
+
+    The sketch lists the values of a small group, which keeps it small and its
+    count exact; only large groups fill a register table.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)).cast("double")
+
+
 def approx_daily_gmv(spark: SparkSession, root: str) -> DataFrame:
-    """Daily GMV with an approximate count of distinct purchases (HyperLogLog++, 1% error)."""
-    view = commerce.gmv_current(_history(spark, root))
+    """Daily GMV with an approximate count of distinct purchases."""
+    view = commerce.paid(_state_known_on(spark, root))
     return view.groupBy(F.col("release_date").alias("gmv_date"), "subsidiary").agg(
         F.sum("purchase_total_value").cast(SUM_MONEY).alias("gmv"),
-        F.approx_count_distinct("purchase_id", 0.01).cast("double").alias("approx_qty_purchases"),
+        _approx_count("purchase_id").alias("approx_qty_purchases"),
     )
 
 
@@ -427,9 +479,9 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_buyers_per_producer(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct buyers and exact paid purchases per producer in the current view."""
-    view = commerce.gmv_current(_history(spark, root))
+    view = commerce.paid(_state_known_on(spark, root))
     return view.groupBy("producer_id").agg(
-        F.approx_count_distinct("buyer_id", 0.01).cast("double").alias("approx_buyers"),
+        _approx_count("buyer_id").alias("approx_buyers"),
         F.count(F.lit(1)).cast("long").alias("paid_purchases"),
     )
 

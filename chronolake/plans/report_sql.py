@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from chronolake.operators.history_sql import (
     APPLIED_DATES_SQL,
+    ITEM_ORDER,
     extra_info_snapshot_sql,
     history_by_date_sql,
     product_item_snapshot_sql,
@@ -250,6 +251,63 @@ SELECT producer_id, CAST(sum(a) AS DECIMAL(28,2)) AS gmv_as_of, CAST(sum(n) AS D
 FROM sides GROUP BY producer_id
 """
 
+_TRACKED_NAMES = [c.strip() for c in TRACKED.split(",")]
+
+FIELD_CHANGE_TRAIL_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER w AS k, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _TRACKED_NAMES)}
+  FROM ({_H}) WINDOW w AS (PARTITION BY purchase_id ORDER BY valid_from)
+)
+""" + " UNION ALL ".join(
+    f"""SELECT purchase_id, valid_from AS change_date, '{c}' AS column_name, CAST(old_{c} AS VARCHAR) AS old_value,
+       CAST({c} AS VARCHAR) AS new_value FROM l WHERE k > 1 AND {c} IS DISTINCT FROM old_{c}"""
+    for c in _TRACKED_NAMES
+)
+
+GMV_ADJUSTMENT_LEDGER_SQL = f"""
+WITH h AS (SELECT *, coalesce(purchase_total_value, 0) AS v FROM ({_H}) WHERE release_date IS NOT NULL),
+e AS (
+  SELECT release_date, subsidiary, valid_from AS d, v, 1 AS n FROM h
+  UNION ALL SELECT release_date, subsidiary, valid_to, -v, -1 FROM h WHERE valid_to IS NOT NULL
+)
+SELECT CAST(date_trunc('month', release_date) AS DATE) AS gmv_month, subsidiary,
+       CAST(date_trunc('month', d) AS DATE) AS booked_month, CAST(sum(v) AS DECIMAL(28,2)) AS booked, sum(n)::BIGINT AS purchases
+FROM e GROUP BY 1, 2, 3
+"""
+
+HISTORY_AS_RECEIVED_SQL = history_by_date_sql(as_received=True)
+
+REBUILD_DRIFT_BY_DATE_SQL = f"""
+WITH d AS ({APPLIED_DATES_SQL}),
+r AS (SELECT d.ref_date, h.*, struct_pack({TRACKED}) AS t FROM d JOIN ({HISTORY_AS_RECEIVED_SQL}) h
+      ON h.valid_from <= d.ref_date AND (h.valid_to > d.ref_date OR h.valid_to IS NULL)),
+b AS (SELECT d.ref_date, h.*, struct_pack({TRACKED}) AS t FROM d JOIN ({_H}) h
+      ON h.valid_from <= d.ref_date AND (h.valid_to > d.ref_date OR h.valid_to IS NULL)),
+rs AS (SELECT ref_date, sum(purchase_total_value) AS g FROM r WHERE release_date IS NOT NULL GROUP BY ref_date),
+bs AS (SELECT ref_date, sum(purchase_total_value) AS g FROM b WHERE release_date IS NOT NULL GROUP BY ref_date),
+c AS (SELECT coalesce(r.ref_date, b.ref_date) AS ref_date, count(*) AS n
+      FROM r FULL JOIN b ON r.ref_date = b.ref_date AND r.purchase_id = b.purchase_id
+      WHERE r.purchase_id IS NULL OR b.purchase_id IS NULL OR r.t IS DISTINCT FROM b.t GROUP BY 1)
+SELECT d.ref_date, CAST(rs.g AS DECIMAL(28,2)) AS gmv_received, CAST(bs.g AS DECIMAL(28,2)) AS gmv_rebuilt,
+       CAST(coalesce(bs.g, 0) - coalesce(rs.g, 0) AS DECIMAL(29,2)) AS drift, coalesce(c.n, 0)::BIGINT AS changed_purchases
+FROM d LEFT JOIN rs ON d.ref_date = rs.ref_date LEFT JOIN bs ON d.ref_date = bs.ref_date LEFT JOIN c ON d.ref_date = c.ref_date
+"""
+
+PURCHASE_VALUE_RECONCILIATION_SQL = f"""
+WITH p AS (SELECT purchase_id, prod_item_id AS pi, prod_item_partition AS pp, purchase_total_value
+           FROM ({purchase_snapshot_sql("9999-12-31")})),
+o AS (SELECT purchase_id, min(transaction_datetime) AS ordered_at FROM purchase GROUP BY purchase_id),
+j AS (
+  SELECT p.*, o.ordered_at, CAST(i.purchase_value * i.item_quantity AS DECIMAL(38,2)) AS expected_value,
+         row_number() OVER (PARTITION BY p.purchase_id ORDER BY {ITEM_ORDER}) AS rn
+  FROM p JOIN o ON p.purchase_id = o.purchase_id
+  LEFT JOIN product_item i ON i.prod_item_id = p.pi AND i.prod_item_partition = p.pp AND i.transaction_datetime <= o.ordered_at
+)
+SELECT purchase_id, pi AS prod_item_id, pp AS prod_item_partition, ordered_at, purchase_total_value, expected_value,
+       CAST(purchase_total_value - expected_value AS DECIMAL(38,2)) AS difference
+FROM j WHERE rn = 1 AND purchase_total_value IS DISTINCT FROM expected_value
+"""
+
 SUBSIDIARY_DELAY_DISTRIBUTION_SQL = f"""
 SELECT delay_days, count(*)::BIGINT AS purchases FROM ({LATE_SUBSIDIARY_VERSIONS_SQL}) GROUP BY delay_days
 """

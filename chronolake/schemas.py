@@ -52,6 +52,14 @@ PURCHASE_EXTRA_INFO = T.StructType(
     ]
 )
 
+PURCHASE_RECEIPT = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("transaction_datetime", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
 LANDED_CSV_LINE = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -168,6 +176,7 @@ LOG_KEYS = {
 
 TABLE_SCHEMAS = {
     **LOG_SCHEMAS,
+    "purchase_receipt": PURCHASE_RECEIPT,
     "landed_csv_line": LANDED_CSV_LINE,
     "run_calendar": RUN_CALENDAR,
     "quality_rule": QUALITY_RULE,

@@ -45,9 +45,10 @@ def write_partitioned_log(log: DataFrame, path: str) -> None:
     """Store ``log`` unchanged as Parquet partitioned by ``transaction_date``.
 
     Rows are clustered by the partition column first, so each task writes few
-    partition folders and each folder gets few files.
+    partition folders and each folder gets few files. A load date with many
+    rows is split over several tasks.
     """
-    log.repartition("transaction_date").write.partitionBy("transaction_date").parquet(path)
+    log.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(path)
 
 
 def read_partitioned_log(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -10,7 +10,15 @@ import pytest
 
 from chronolake.session import local_session
 
-TABLES = ["purchase", "product_item", "purchase_extra_info", "landed_csv_line", "run_calendar", "quality_rule"]
+TABLES = [
+    "purchase",
+    "product_item",
+    "purchase_extra_info",
+    "purchase_receipt",
+    "landed_csv_line",
+    "run_calendar",
+    "quality_rule",
+]
 
 
 @pytest.fixture(scope="session")

@@ -36,3 +36,25 @@ def test_snapshot_aggregates_partially_before_the_shuffle(spark, small):
 def test_top_k_has_no_full_sort(spark, small):
     plan = _plan(jobs.top_producers_2021(spark, small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_purchases_of_a_popular_item_are_split(spark, data_root):
+    settings = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        state = jobs.purchase_state_report(spark, f"{data_root}/sf0.01")
+        state.collect()
+        assert "skew=true" in _plan(state)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -37,6 +37,14 @@ CASES = {
         report_sql.TOP_PRODUCTS_PER_PRODUCER_SNAPSHOT_SQL,
     ),
     "revenue_log_vs_snapshot": (jobs.revenue_log_vs_snapshot, report_sql.REVENUE_LOG_VS_SNAPSHOT_SQL),
+    "field_change_trail": (jobs.field_change_trail, report_sql.FIELD_CHANGE_TRAIL_SQL),
+    "gmv_adjustment_ledger": (jobs.gmv_adjustment_ledger, report_sql.GMV_ADJUSTMENT_LEDGER_SQL),
+    "history_as_received": (
+        lambda spark, root: jobs.history_as_received(spark, root).drop("row_hash"),
+        report_sql.HISTORY_AS_RECEIVED_SQL,
+    ),
+    "rebuild_drift_by_date": (jobs.rebuild_drift_by_date, report_sql.REBUILD_DRIFT_BY_DATE_SQL),
+    "purchase_value_reconciliation": (jobs.purchase_value_reconciliation, report_sql.PURCHASE_VALUE_RECONCILIATION_SQL),
     "producer_gmv_restatement": (jobs.producer_gmv_restatement, report_sql.PRODUCER_GMV_RESTATEMENT_SQL),
     "subsidiary_delay_distribution": (jobs.subsidiary_delay_distribution, report_sql.SUBSIDIARY_DELAY_DISTRIBUTION_SQL),
 }
