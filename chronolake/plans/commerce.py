@@ -77,28 +77,6 @@ def buyer_repeat_rate(current: DataFrame) -> DataFrame:
     )
 
 
-def daily_gmv_as_of(history: DataFrame, day: dt.date) -> DataFrame:
-    """Daily GMV by subsidiary over the paid versions valid on ``day``."""
-    return daily_gmv(paid(history.where(valid_on(day))))
-
-
-def gmv_as_of(history: DataFrame, start: dt.date, end: dt.date, as_of_dates: dict[str, dt.date | None]) -> DataFrame:
-    """Paid GMV of orders in ``[start, end]`` as known on each labelled date.
-
-    A label mapped to ``None`` reads the current versions. One pass: each
-    label's sum is a conditional sum over the versions of the period, then
-    the one-row result is unpivoted to one row per label.
-    """
-    period = paid(history.where(F.col("order_date").between(F.lit(start), F.lit(end))))
-    sums = []
-    for label, day in as_of_dates.items():
-        cond = F.col("is_current") if day is None else valid_on(day)
-        sums.append(F.sum(F.when(cond, F.col("purchase_total_value"))).cast(SUM_MONEY).alias(label))
-    wide = period.agg(*sums)
-    stack = ", ".join(f"'{label}', `{label}`" for label in as_of_dates)
-    return wide.selectExpr(f"stack({len(as_of_dates)}, {stack}) AS (momento, gmv)")
-
-
 def gmv_of_states(states: dict[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:
     """Paid GMV of orders in ``[start, end]`` in each labelled purchase state."""
     parts = [
