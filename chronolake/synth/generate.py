@@ -38,6 +38,8 @@ ORDER_END = dt.date(2021, 12, 13)
 MAX_BUYER = 999_999
 PARTITIONS = 11
 PRODUCTS = 20
+# Parts in which the items of one product are numbered.
+ITEM_PARTS = 512
 MAX_QUANTITY = 10
 MIN_PRICE_CENTS, MAX_PRICE_CENTS = 100, 250_000
 GAP_HOURS = (12, 72)
@@ -99,10 +101,18 @@ def producer_catalogues(items: DataFrame, producers: int, seed: int) -> DataFram
     ).select("producer_id", F.pmod(F.col("_start") + F.col("_j") * F.col("_step"), F.lit(d)).alias("_idx"))
     chosen = slots.join(indexed, "_idx").select("producer_id", "product_id")
 
-    by_product = Window.partitionBy("product_id").orderBy("prod_item_id", "prod_item_partition")
+    # There are few products, so their items are numbered in parts: the number
+    # within the part, after the items of the product's earlier parts.
+    in_part = Window.partitionBy("product_id", "_part").orderBy("prod_item_id", "prod_item_partition")
     candidates = items.where(F.col("product_id").isNotNull()).select(
         "product_id", "prod_item_id", "prod_item_partition", "item_quantity", "purchase_value"
-    ).withColumn("_pick", F.row_number().over(by_product) - 1)
+    ).withColumn("_part", F.pmod(F.xxhash64("prod_item_id", "prod_item_partition"), F.lit(ITEM_PARTS)))
+    earlier = Window.partitionBy("product_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = candidates.groupBy("product_id", "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "product_id", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    candidates = candidates.withColumn("_at", F.row_number().over(in_part) - 1).join(parts, ["product_id", "_part"])
+    candidates = candidates.withColumn("_pick", F.col("_before") + F.col("_at"))
     counts = candidates.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
     picked = chosen.join(counts, "product_id").withColumn(
         "_pick", draw(seed, "catalogue_item", "producer_id", "product_id", n=F.col("_c"))

@@ -38,6 +38,14 @@ def test_catalogues_have_three_to_five_distinct_products(spark):
     assert joined.count() == cat.count()
 
 
+def test_catalogues_choose_among_all_items_of_a_product(spark):
+    items = G.product_items(spark, 60, 7)
+    cat = G.producer_catalogues(items, 5000, 7)
+    assert cat.select("prod_item_id", "prod_item_partition").distinct().count() == 60
+    per_producer = cat.groupBy("producer_id").count().agg(F.min("count")).first()[0]
+    assert per_producer >= 3
+
+
 def test_catalogues_need_three_products(spark):
     items = G.product_items(spark, 100, 7).withColumn("product_id", F.pmod("prod_item_id", F.lit(2)))
     with pytest.raises(ValueError):
