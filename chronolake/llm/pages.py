@@ -1,9 +1,10 @@
 """Extract the main text of web pages where the pages of each host agree that it lies.
 
 Pages of one host are built alike. Every page scores its containers by the
-running text they hold, and votes for the best one's generalised path: its tags
-and classes without numbers. The votes are added up per host, and every page is
-then read again at its host's winning path. A page that lacks it keeps its own.
+running text they hold, widens the best one to take in the text and headings
+around it, and votes for its generalised path: its tags and classes without
+numbers. The votes are added up per host, and every page is then read again at
+its host's winning path. A page that lacks it keeps its own.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article body center div main section td".split())
+# Elements whose text is running text or a heading at any length; elsewhere it must be so many characters long.
+TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+LEAST_TEXT = 60
 # Tags, and words in classes, ids and roles, whose contents are not the page's own text.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
 ASIDE_WORDS = frozenset(
@@ -56,6 +60,7 @@ class Container:
     path: str
     depth: int
     first: int
+    parent: Container | None = None
     last: int = 0
     score: float = 0.0
 
@@ -65,6 +70,8 @@ class Page:
     """The text blocks of a page in order, and the containers around them."""
 
     blocks: list[str] = field(default_factory=list)
+    # Per block its characters outside links, those in links, and whether it is running text or a heading.
+    kinds: list[tuple[int, int, bool]] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
 
     def text(self, chosen: list[Container]) -> str:
@@ -76,6 +83,23 @@ class Page:
         scored = [c for c in self.containers if c.score > 0]
         return max(scored, key=lambda c: (c.score, c.depth, -c.first), default=None)
 
+    def widened(self, container: Container) -> Container:
+        """The outermost container around this one that adds text or headings rather than links.
+
+        Whatever else stands in an article belongs to it, so there any text will do.
+        """
+        wide, outer = container, container.parent
+        while outer is not None:
+            added = self.kinds[outer.first : wide.first] + self.kinds[wide.last : outer.last]
+            if outer.path.rpartition("/")[2].partition(".")[0] == "article":
+                wanted = any(plain for plain, _, _ in added)
+            else:
+                wanted = sum(plain for plain, _, running in added if running) > sum(linked for _, linked, _ in added)
+            if wanted:
+                wide = outer
+            outer = outer.parent
+        return wide
+
 
 def generalised(tag: str, attributes: str) -> tuple[str, bool]:
     """A tag with its class words but no numbers, and whether its contents lie beside the page's text."""
@@ -107,6 +131,8 @@ def read_page(source: str) -> Page:
         if text:
             page.blocks.append(text)
             worth = max(0, len(text) - linked)
+            running = len(text) >= LEAST_TEXT or bool(stack and stack[-1][0] in TEXT_TAGS)
+            page.kinds.append((worth, len(text) - worth, running))
             for container, part in zip(reversed(around), (1.0, 0.5), strict=False):
                 container.score += part * worth
         linked = 0
@@ -154,7 +180,7 @@ def read_page(source: str) -> Page:
         path.append(name)
         container = None
         if tag in CONTAINERS:
-            container = Container("/".join(path), len(path), len(page.blocks))
+            container = Container("/".join(path), len(path), len(page.blocks), around[-1] if around else None)
             page.containers.append(container)
             around.append(container)
         stack.append((tag, beside or bool(stack and stack[-1][1]), container))
@@ -175,9 +201,9 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     def vote(rows: Iterator[tuple]) -> Iterable[tuple]:
         votes: Counter[tuple[str, str]] = Counter()
         for host, source in rows:
-            best = read_page(source or "").best()
-            if best is not None:
-                votes[host, best.path] += 1
+            page = read_page(source or "")
+            if best := page.best():
+                votes[host, page.widened(best).path] += 1
         return ((host, path, n) for (host, path), n in votes.items())
 
     counted = (
@@ -202,10 +228,10 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     def extract(rows: Iterator[tuple]) -> Iterable[tuple]:
         for page_id, url, source, path in rows:
             page = read_page(source or "")
-            chosen = [c for c in page.containers if c.path == path and c.score > 0]
+            chosen = [c for c in page.containers if c.path == path and any(plain for plain, _, _ in page.kinds[c.first : c.last])]
             if not chosen and (best := page.best()):
                 chosen = [best]
-            text = page.text(chosen)
+            text = page.text([page.widened(c) for c in chosen])
             yield page_id, url, text, len(text), path
 
     return map_rows(

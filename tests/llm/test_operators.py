@@ -186,6 +186,24 @@ def test_page_text_leaves_out_everything_beside_the_article(spark):
     assert found[3] == found[4] == ""
 
 
+def page_texts(spark, *sources):
+    """The texts of made-up pages of one host."""
+    rows = [(i, "https://h.example/", source) for i, source in enumerate(sources)]
+    found = pages.extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_page_text_has_the_title_and_lead_outside_the_content_div(spark):
+    body = "A long paragraph of the story. " * 9
+    page = (
+        "<body><div class=top>Site</div><article><h1>Title</h1><p>Lead.</p><div>By me</div>"
+        f"<div class=content><p>{body}</p></div><div>Note.</div></article><div><a href=/>More of this site</a></div></body>"
+    )
+    flat = f"<body><article><div class=content><h1>Title</h1><p>{body}</p></div></article></body>"
+    found = page_texts(spark, page, flat, flat)
+    assert found == [f"Title\nLead.\nBy me\n{body.strip()}\nNote.", *[f"Title\n{body.strip()}"] * 2]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.choice([3, 10, 60, 400])), None, rng.choice("aaaaaabcd"), 0) for i in range(900)] + [(901, None, None, None, 0)]
