@@ -30,6 +30,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# The part of a class word that tells what a page or element has or lacks, not what it is.
+STATE = re.compile(r"(?:^|[^a-z])(?:has|hide|no|with|without)[^a-z].*")
 BLANKS = re.compile(r"\s+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -101,12 +103,17 @@ class Page:
         return wide
 
 
-def generalised(tag: str, attributes: str) -> tuple[str, bool]:
-    """A tag with its class words but no numbers, and whether its contents lie beside the page's text."""
+def generalised(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    """A tag with its class words but no numbers, and whether its contents lie beside the page's text.
+
+    Class words never put the whole page, its main part or an article there. An
+    article inside another can be a comment or an advertisement, so they do there.
+    """
     named = [word for m in CLASS.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().split()]
-    parts = {part for word in named for part in re.split(r"[^a-z]+", word)}
+    parts = {part for word in named for part in re.split(r"[^a-z]+", STATE.sub("", word))}
+    whole = tag in ("html", "body", "main") or (tag == "article" and not in_article)
     kept = sorted({re.sub(r"\d+", "", word) for word in named} - {""})
-    return ".".join([tag, *kept]), tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(parts)
+    return ".".join([tag, *kept]), tag in ASIDE_TAGS or not (whole or ASIDE_WORDS.isdisjoint(parts))
 
 
 def read_page(source: str) -> Page:
@@ -176,7 +183,7 @@ def read_page(source: str) -> Page:
         ends = CLOSES.get(tag, {"p"})
         if stack and (stack[-1][0] in ends or stack[-1][0] == "p"):
             close(len(stack) - 1)
-        name, beside = generalised(tag, m[4])
+        name, beside = generalised(tag, m[4], tag == "article" and any(open_tag == "article" for open_tag, _, _ in stack))
         path.append(name)
         container = None
         if tag in CONTAINERS:

@@ -204,6 +204,16 @@ def test_page_text_has_the_title_and_lead_outside_the_content_div(spark):
     assert found == [f"Title\nLead.\nBy me\n{body.strip()}\nNote.", *[f"Title\n{body.strip()}"] * 2]
 
 
+def test_class_words_do_not_discard_whole_pages_or_articles(spark):
+    found = page_texts(
+        spark,
+        "<html class='no-menu'><body class='single no-sidebar'><article class='post has-comments'><p>One.</p></article></body></html>",
+        "<body class='sidebar'><main class='social'><article class='share'><p>Two.</p><article class='comment'><p>No.</p></article></article></main>",
+        "<body><div class='page with-sidebar'><p>Three.</p><div class='sidebar'>No.</div></div></body>",
+    )
+    assert found == ["One.", "Two.", "Three."]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.choice([3, 10, 60, 400])), None, rng.choice("aaaaaabcd"), 0) for i in range(900)] + [(901, None, None, None, 0)]
