@@ -43,7 +43,7 @@ CONTAINERS = frozenset("article body center div main section td".split())
 TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 LEAST_TEXT = 60
 # Tags, and words in classes, ids and roles, whose contents are not the page's own text.
-ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
+ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav title".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header login masthead menu nav navbar navigation newsletter notice popup promo related replies respond share "
@@ -51,6 +51,8 @@ ASIDE_WORDS = frozenset(
 )
 # Start tags that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# The path of the container around a whole page, for text outside all others.
+ROOT = "/"
 # Winning paths are sent to every task up to this many hosts; beyond, they are joined by shuffling.
 BROADCAST_HOSTS = 200_000
 
@@ -119,14 +121,16 @@ def generalised(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]
 def read_page(source: str) -> Page:
     """Split a page into blocks of text, leaving out menus, notices, forms, scripts and the like.
 
-    Unclosed elements end with the one around them. Blocks in a container's own
+    Unclosed elements end with the one around them, and a head with the first
+    element that cannot be in it. Blocks in a container's own
     paragraphs count in full for it and half for the container around it, less
     what is link text.
     """
-    page = Page()
+    root = Container(ROOT, 0, 0)
+    page = Page(containers=[root])
     # Open elements: tag, whether it or one around it is beside the text, its container if it is one.
     stack: list[tuple[str, bool, Container | None]] = []
-    around: list[Container] = []
+    around = [root]
     path: list[str] = []
     pieces: list[str] = []
     links, linked = 0, 0
@@ -180,6 +184,8 @@ def read_page(source: str) -> Page:
                     close(i)
                     break
             continue
+        if stack and stack[-1][0] == "head" and tag != "title":
+            close(len(stack) - 1)
         ends = CLOSES.get(tag, {"p"})
         if stack and (stack[-1][0] in ends or stack[-1][0] == "p"):
             close(len(stack) - 1)
@@ -187,13 +193,14 @@ def read_page(source: str) -> Page:
         path.append(name)
         container = None
         if tag in CONTAINERS:
-            container = Container("/".join(path), len(path), len(page.blocks), around[-1] if around else None)
+            container = Container("/".join(path), len(path), len(page.blocks), around[-1])
             page.containers.append(container)
             around.append(container)
         stack.append((tag, beside or bool(stack and stack[-1][1]), container))
     add(source[at:])
     end_block()
     close(0)
+    root.last = len(page.blocks)
     return page
 
 

@@ -184,6 +184,7 @@ def test_page_text_leaves_out_everything_beside_the_article(spark):
     found = {r["page_id"]: r["text"] for r in pages.extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == found[2] == "Title & more\nOne twothree four\nFive six"
     assert found[3] == found[4] == ""
+    assert found[5] == "plain <text"
 
 
 def page_texts(spark, *sources):
@@ -214,6 +215,11 @@ def test_class_words_do_not_discard_whole_pages_or_articles(spark):
     assert found == ["One.", "Two.", "Three."]
 
 
+def test_page_text_needs_no_container_tags(spark):
+    found = page_texts(spark, "<title>t</title><h1>Title</h1><p>One.</p>", "<html><head><title>t</title><p>Two.</p>", "<ul><li>Three</ul>")
+    assert found == ["Title\nOne.", "Two.", "Three"]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.choice([3, 10, 60, 400])), None, rng.choice("aaaaaabcd"), 0) for i in range(900)] + [(901, None, None, None, 0)]
