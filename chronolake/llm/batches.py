@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,18 +62,19 @@ def map_rows(
     return df.mapInArrow(run, spark_schema)
 
 
-def keep_rows(df: DataFrame, column: str, start: Callable[[], Callable[[Any], bool]]) -> DataFrame:
-    """The rows of ``df`` whose value in ``column`` passes a test; other columns stay as they are.
+def keep_rows(df: DataFrame, columns: list[str], start: Callable[[], Callable[..., bool]]) -> DataFrame:
+    """The rows of ``df`` whose values in ``columns`` pass a test; all columns stay as they are.
 
     ``start`` is called once in each task and returns the test.
     """
-    at = df.columns.index(column)
+    places = [df.columns.index(column) for column in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = start()
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                yield part.filter(pa.array([passes(value) for value in part.column(at).to_pylist()], pa.bool_()))
+                values = zip(*(part.column(at).to_pylist() for at in places), strict=True)
+                yield part.filter(pa.array([passes(*row) for row in values], pa.bool_()))
 
     return df.mapInArrow(run, df.schema)

@@ -3,7 +3,8 @@
 The reference of a language is gathered from all its documents: the shares of
 character classes, and of its commonest words. A document is compared with each
 reference by Jensen-Shannon distance. Short texts vary widely, so each comparison
-starts at a minimum length. Plain counts of repetition and symbols go beside it.
+starts at a minimum length. A language with too little text for a reference gives
+no ground to call its documents divergent. Plain counts of repetition and symbols go beside it.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 class References:
     """Per language the shares of character classes, the bins of common words and the words' shares."""
 
+    languages: frozenset[str]
     classes: np.ndarray
     bins: np.ndarray
     words: np.ndarray
@@ -127,8 +129,8 @@ def gather_references(docs: DataFrame) -> References:
 
     counted = map_rows(docs.select("text", "lang"), count, "lang string, bin int, n long")
     table = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
-    classes, bins, shares = [], [], []
-    for _, own in table.groupby("lang", sort=True):
+    languages, classes, bins, shares = [], [], [], []
+    for lang, own in table.groupby("lang", sort=True):
         words = own[own["bin"] >= 0].sort_values(["n", "bin"], ascending=[False, True])
         total = words["n"].sum()
         if total < LEAST_REFERENCE_WORDS:
@@ -138,10 +140,11 @@ def gather_references(docs: DataFrame) -> References:
         share = np.zeros(COMMON_WORDS + 1)
         share[: len(common)] = common["n"] / total
         share[-1] = 1 - share.sum()
+        languages.append(lang)
         classes.append(marks.to_numpy() / marks.sum())
         bins.append(np.pad(common["bin"].to_numpy(), (0, COMMON_WORDS - len(common)), constant_values=-1))
         shares.append(share)
-    return References(np.array(classes), np.array(bins), np.array(shares))
+    return References(frozenset(languages), np.array(classes), np.array(bins), np.array(shares))
 
 
 def repeated_lines(data: bytes) -> int:
@@ -171,16 +174,17 @@ MEASURES = (
 KEPT = 6
 
 
-def judge(text: str | None, references: References, limits: Limits) -> tuple:
-    """The values of MEASURES for one text."""
+def judge(text: str | None, lang: str | None, references: References, limits: Limits) -> tuple:
+    """The values of MEASURES for one text and its language."""
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     counts, words = byte_counts(data), data.split()
     n_words, repeats = len(words), repeated_words(words)
     failed = n_words < 50 or 100 * repeats > 50 * n_words
     characters, common = references.distances(class_counts(counts), word_bins(Counter(words)))
-    near = (n_words < limits.least_words_characters or characters <= limits.characters) and (
-        n_words < limits.least_words_words or common <= limits.words
+    near = (lang or "") not in references.languages or (
+        (n_words < limits.least_words_characters or characters <= limits.characters)
+        and (n_words < limits.least_words_words or common <= limits.words)
     )
     letters = len(text) - int(counts[9:14].sum() + counts[32])
     symbols = int(counts[list(SYMBOLS)].sum())
@@ -192,21 +196,22 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     A document fails outright with fewer than 50 words or with more than half of
     them in repeated runs. Otherwise it is kept if it lies within the limits of
-    at least one language, so a wrong language tag does no harm. A null or empty
-    text has no words and fails. Equal rows are judged alike.
+    at least one language, so a wrong language tag does no harm, or if its own
+    language has too little text for a reference. A null or empty text has no
+    words and fails. Equal rows are judged alike.
     """
     references = gather_references(docs)
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        return ((doc_id, *judge(text, references, limits)) for doc_id, text in rows)
+        return ((doc_id, *judge(text, lang, references, limits)) for doc_id, text, lang in rows)
 
-    return map_rows(docs.select("doc_id", "text"), run, f"doc_id long, {MEASURES}")
+    return map_rows(docs.select("doc_id", "text", "lang"), run, f"doc_id long, {MEASURES}")
 
 
 def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all their columns."""
     references = gather_references(docs)
-    return keep_rows(docs, "text", lambda: lambda text: judge(text, references, limits)[KEPT])
+    return keep_rows(docs, ["text", "lang"], lambda: lambda text, lang: judge(text, lang, references, limits)[KEPT])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -187,6 +187,16 @@ def test_page_text_leaves_out_everything_beside_the_article(spark):
     assert found[5] == "plain <text"
 
 
+def test_documents_of_a_rare_language_are_not_judged_by_another(spark):
+    rng = random.Random(6)
+    common = [(i, sentence(rng, 300, 60), "en", "a", 0) for i in range(20)]
+    rare = " ".join(f"ж{rng.randrange(150)}" for _ in range(200))
+    frame = spark.createDataFrame([*common, (20, rare, "xx", "a", 0), (21, rare, "en", "a", 0), (22, "ж " * 200, "xx", "a", 0)], DOCS)
+    found = {r["doc_id"]: r["kept"] for r in quality_rules.judge_documents(frame).collect()}
+    assert found == {i: i < 21 for i in range(23)}
+    assert {r["doc_id"] for r in quality_rules.keep_good_documents(frame).collect()} == set(range(21))
+
+
 def page_texts(spark, *sources):
     """The texts of made-up pages of one host."""
     rows = [(i, "https://h.example/", source) for i, source in enumerate(sources)]
