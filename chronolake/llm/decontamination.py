@@ -26,6 +26,8 @@ from chronolake.session import materialize
 WINDOW = 13
 # Words by which lookup words may stray from their expected places in a proximity match.
 SLACK = 5
+# Rarest words of an item that are always looked up: with one of them changed, two are left for a proximity match.
+LEAST_LOOKUPS = 3
 # Benchmark words sent to the tasks at a time; a larger vocabulary takes several scans of the corpus.
 BLOCK_WORDS = 500_000
 
@@ -67,7 +69,7 @@ def word_counts(docs: DataFrame, vocabulary: frozenset[bytes]) -> DataFrame:
 
 
 def lookups(words: DataFrame, counts: DataFrame) -> DataFrame:
-    """The words by which each item is looked up: the rarest one of every window.
+    """The words by which each item is looked up: the rarest one of every window, and the rarest of all that the corpus has.
 
     Each row has the word, its place, the item's length, and the words before it
     (nearest first) and after it that can share a window with it.
@@ -75,16 +77,19 @@ def lookups(words: DataFrame, counts: DataFrame) -> DataFrame:
     item = Window.partitionBy("item")
     ahead = item.orderBy("at").rowsBetween(0, WINDOW - 1)
     rarest = F.min(F.struct("n", "word", "at")).over(ahead)["at"]
+    rarity = F.row_number().over(item.orderBy(F.col("n") == 0, "n", "word", "at"))
     known = (
         words.join(counts, "word", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
+        .withColumn("rarity", rarity)
         .withColumn("length", F.count("*").over(item).cast("int"))
         .withColumn("chosen", F.when(F.col("at") <= F.greatest(F.lit(0), F.col("length") - WINDOW), rarest))
         .withColumn("before", F.reverse(F.collect_list("word").over(item.orderBy("at").rowsBetween(1 - WINDOW, -1))))
         .withColumn("after", F.collect_list("word").over(item.orderBy("at").rowsBetween(1, WINDOW - 1)))
         .withColumn("chosen", F.collect_set("chosen").over(item))
     )
-    return known.where(F.array_contains("chosen", F.col("at"))).select("item", "word", "at", "length", "before", "after")
+    wanted = F.array_contains("chosen", F.col("at")) | (F.col("rarity") <= LEAST_LOOKUPS)
+    return known.where(wanted).select("item", "word", "at", "length", "before", "after")
 
 
 def index_corpus(docs: DataFrame, vocabulary: frozenset[bytes]) -> DataFrame:

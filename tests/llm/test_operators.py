@@ -265,6 +265,15 @@ def test_benchmark_passages_equal_brute_force(spark, docs, benchmark, rows):
     assert any(row["contaminated"] for row in found)
 
 
+def test_short_benchmark_items_with_a_changed_word_are_near(spark):
+    items = {n: [f"q{n}x{k}" for k in range(n)] for n in (6, 13, 15, 19)}
+    changed = [(100 * n + k, " ".join(["so", *own[:k], "other", *own[k + 1 :], "then"])) for n, own in items.items() for k in range(n)]
+    benchmark = spark.createDataFrame([(n, " ".join(own)) for n, own in items.items()], "item_id long, text string")
+    found = decontamination.find_benchmark(spark, spark.createDataFrame([*changed, (0, "q15x3 alone")], "doc_id long, text string"), benchmark)
+    got = {r["doc_id"]: len(r["items"]) + r["n_near_items"] for r in found.collect()}
+    assert got == {doc_id: 1 for doc_id, _ in changed} | {0: 0}
+
+
 def test_pipeline_stages_accept_odd_rows_and_empty_tables(spark, docs, benchmark, tmp_path):
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     for start in (docs, docs.limit(0)):
