@@ -97,22 +97,27 @@ class Signer:
 
 
 def signed_texts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(id, words_key, n_words, bands) of each row. Rows without an id get a negative one from their text."""
+    """(id, node, words_key, n_words, bands) of each row. Rows without an id get a negative one from their text."""
 
     def sign(batch: Iterator[tuple]) -> Iterable[tuple]:
         signer = Signer(bands, rows)
-        for doc_id, text in batch:
+        for doc_id, node, text in batch:
             words = ascii_words(text or "")
             key = hashlib.md5(b" ".join(words)).digest()
-            yield doc_id, key, len(words), signer.bands_of(ngrams(words)) if words else []
+            yield doc_id, node, key, len(words), signer.bands_of(ngrams(words)) if words else []
 
-    return map_rows(docs.select(row_id(), "text"), sign, "id long, words_key binary, n_words long, bands array<long>")
+    return map_rows(docs.select(row_id(), node(), "text"), sign, "id long, node long, words_key binary, n_words long, bands array<long>")
 
 
 def row_id() -> Column:
     return F.coalesce("doc_id", -F.abs(F.shiftrightunsigned(F.xxhash64("text"), 1)) - 1).alias("id")
 
 
+def node() -> Column:
+    """Names a row by its id and text, as different texts can have the same id."""
+    return F.xxhash64(row_id(), "text").alias("node")
+
+
 def bucket_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """(id, group, below, blocks): the groups each text is in.
 
@@ -218,56 +223,63 @@ def verified_links(texts: DataFrame, groups: DataFrame, threshold: float) -> Dat
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row per document: its class, its number of links and its number of copies.
+    """One row per document: its class, its number of links, its number of copies, its node and its class's.
 
     Documents are linked if the sets of five-word runs of their whole texts have
     a Jaccard similarity of at least ``threshold``; linked documents share a
     class, named by its smallest id. ``n_links`` counts the different texts
     linked to this one, ``n_copies`` the other documents with the same words.
     Documents without words are copies of each other only. Rows without an id
-    take part under a negative id made from their text, given as ``id``.
+    take part under a negative id made from their text, given as ``id``. Where
+    different texts have the same id, ``class_node`` tells their classes apart.
     """
     bands, rows = choose_bands(threshold, recall)
     signed = materialize(spark, signed_texts(docs, bands, rows), "signatures")
-    texts = signed.groupBy("words_key").agg(F.min(F.struct("id", "n_words", "bands")).alias("first"), F.count("*").alias("copies"))
+    texts = signed.groupBy("words_key").agg(F.min(F.struct("id", "node", "n_words", "bands")).alias("first"), F.count("*").alias("copies"))
     texts = materialize(spark, texts.select("words_key", "first.*", "copies"), "distinct-texts")
-    groups = materialize(spark, bucket_groups(spark, texts), "near-compared")
+    groups = materialize(spark, bucket_groups(spark, texts.select(F.col("node").alias("id"), "n_words", "bands")), "near-compared")
     compared = sent_if_small(materialize(spark, groups.select("id").distinct(), "near-compared-ids"))
-    source = docs.select(row_id(), "text").join(compared, "id", "left_semi").dropDuplicates(["id"])
+    source = docs.select(node().alias("id"), "text").join(compared, "id", "left_semi").dropDuplicates(["id"])
     links = materialize(spark, verified_links(source, groups, threshold), "near-links")
     roots = components(spark, links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
+    firsts = texts.select("id", "node").join(roots, "node").groupBy("root").agg(F.min(F.struct("id", "node")).alias("first"))
+    firsts = sent_if_small(materialize(spark, firsts, "near-firsts"))
+    members = roots.join(firsts, "root").select(F.col("node").alias("_member"), "first")
+    counts = links.groupBy(F.col("id").alias("_linked")).agg(F.sum("links").alias("n_links"))
     classes = (
-        texts.select("words_key", F.col("id").alias("_id"), "copies")
-        .join(roots, F.col("_id") == F.col("node"), "left")
-        .join(counts, F.col("_id") == F.col("id"), "left")
+        texts.select("words_key", "id", "node", "copies")
+        .join(members, F.col("node") == F.col("_member"), "left")
+        .join(counts, F.col("node") == F.col("_linked"), "left")
         .select(
             F.col("words_key").alias("_key"),
-            F.coalesce("root", "_id").alias("class_id"),
+            F.coalesce("first.id", "id").alias("class_id"),
+            F.coalesce("first.node", "node").alias("class_node"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             (F.col("copies") - 1).alias("n_copies"),
         )
     )
-    return signed.join(classes, F.col("words_key") == F.col("_key")).select("id", "class_id", "n_links", "n_copies")
+    return signed.join(classes, F.col("words_key") == F.col("_key")).select(
+        "id", "class_id", "n_links", "n_copies", "node", "class_node"
+    )
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id. Of rows with equal ids one stays."""
+    """``docs`` with one document of each class, the one with the smallest id. Of rows equal in id and text one stays."""
     classes = materialize(spark, join_near_duplicates(spark, docs, threshold, recall), "near-classes")
-    dropped = materialize(spark, classes.where("id <> class_id").select("id").distinct(), "near-dropped")
-    dropped = sent_if_small(dropped.withColumnRenamed("id", "_dropped"))
-    repeated = materialize(spark, classes.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
-    repeated = sent_if_small(repeated.withColumnRenamed("id", "_repeated"))
-    named = docs.withColumn("_row_id", row_id())
+    dropped = materialize(spark, classes.where("node <> class_node").select("node").distinct(), "near-dropped")
+    dropped = sent_if_small(dropped.withColumnRenamed("node", "_dropped"))
+    repeated = materialize(spark, classes.groupBy("node").count().where("count > 1").select("node"), "repeated-rows")
+    repeated = sent_if_small(repeated.withColumnRenamed("node", "_repeated"))
+    named = docs.withColumn("_node", node())
 
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        return named.join(ids, F.col("_row_id") == F.col(ids.columns[0]), how)
+    def among(nodes: DataFrame, how: str) -> DataFrame:
+        return named.join(nodes, F.col("_node") == F.col(nodes.columns[0]), how)
 
-    once = among(repeated, "left_anti").unionByName(among(repeated, "left_semi").dropDuplicates(["_row_id"]))
-    return once.join(dropped, F.col("_row_id") == F.col("_dropped"), "left_anti").select(*docs.columns)
+    once = among(repeated, "left_anti").unionByName(among(repeated, "left_semi").dropDuplicates(["_node"]))
+    return once.join(dropped, F.col("_node") == F.col("_dropped"), "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Classes of near-equal documents in the whole corpus."""
     found = join_near_duplicates(spark, read_corpus(spark, root, "documents"))
-    return found.withColumnRenamed("id", "doc_id")
+    return found.drop("node").withColumnRenamed("id", "doc_id")

@@ -152,6 +152,17 @@ def test_near_duplicates_equal_brute_force(spark, docs, rows):
     assert all(row.n_links == len(links[row.id]) for row in found.itertuples())
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 80) for _ in range(6)]
+    near = [f"{text} more" for text in texts]
+    frame = spark.createDataFrame([(1, t) for t in texts] + [(2, t) for t in near] + [(1, texts[0]), (3, texts[1].replace(" ", "  "))], "doc_id long, text string")
+    found = near_duplicates.join_near_duplicates(spark, frame).toPandas()
+    assert found["class_node"].nunique() == 6 and (found["n_links"] == 1).all()
+    kept = [(r["doc_id"], r["text"].lower()) for r in near_duplicates.keep_one_of_each_class(spark, frame).collect()]
+    assert sorted(kept) == sorted((1, t) for t in texts)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["root"] for r in graph.components(spark, spark.createDataFrame(edges, "a long, b long")).collect()}
