@@ -3,8 +3,8 @@
 A source whose target is 2.3 times its size enters with two certain copies of
 every document, and each document has a chance of 0.3 of one more. The extra
 copies are a sample of fixed size, counted in words: documents are ranked by
-their random odds divided by their inclusion odds, and taken from the top until
-the source's remaining words are used up.
+their random odds divided by their inclusion odds, and taken from the top while they
+fit into the source's remaining words.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from chronolake.llm.tables import read_corpus
 from chronolake.session import materialize
 
-# Average number of documents in one stretch of a source's ranking. Only the
-# stretch in which the words run out is looked at document by document.
+# Average number of documents in one stretch of a source's ranking. Only a stretch
+# in which the words run out is looked at document by document, and the search goes on after it.
 STRETCH_ROWS = 2_000
+# Share of a source's target that may stay unused; no more documents are looked for then.
+GAP = 0.001
 # A table of one row per source is sent to every task up to this many sources.
 BROADCAST_SOURCES = 10_000
-PLAN_SCHEMA = (
-    "_place int, _source string, _size long, _target double, _certain int, _extra double, _budget double, _stretches long"
-)
+PLAN_SCHEMA = "_place int, _source string, _size long, _target double, _certain int, _extra double, _stretches long"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -66,24 +66,73 @@ def _ranked(docs: DataFrame, weight: str | None) -> DataFrame:
     return docs.withColumn("_rank", odds / (1 + odds)).withColumn("_stretch", F.floor(F.col("_rank") * F.col("_stretches")))
 
 
-def _cut(rows: pd.DataFrame) -> pd.DataFrame:
-    """Where one source's ranking stops: the last rank taken, and later documents that fill the gap.
+def _fill(rows: pd.DataFrame) -> pd.DataFrame:
+    """Take one source's documents in order while they fit into the words left.
 
-    ``rows`` is the stretch in which the words run out. Its documents are taken
-    in order while they fit; the words then left over, fewer than the next
-    document has, go to the largest later documents that fit.
+    ``rows`` is a stretch that doesn't fit as a whole. What is taken lies between
+    the ranks ``_after`` (left out) and ``_upto`` (taken).
     """
-    left = rows["_left"].iloc[0]
-    alike = rows.groupby(["_rank", "_draw"], sort=True, as_index=False)["size"].sum()
-    taken = int((alike["size"].cumsum() <= left).sum())
-    left -= alike["size"].iloc[:taken].sum()
-    fillers = []
-    for draw, size in alike.iloc[taken:].sort_values("size", ascending=False, kind="stable")[["_draw", "size"]].itertuples(index=False):
-        if 0 < size <= left:
-            left -= size
-            fillers.append(int(draw))
-    last = float(alike["_rank"].iloc[taken - 1]) if taken else -1.0
-    return pd.DataFrame({"_place": [rows["_place"].iloc[0]], "_last": [last], "_fillers": [fillers]})
+    left, after, upto = rows["_left"].iloc[0], [], []
+    skipped, open_part = -1.0, False
+    for rank, size in rows.groupby("_rank", sort=True)["size"].sum().items():
+        if size > left:
+            skipped, open_part = rank, False
+            continue
+        left -= size
+        if open_part:
+            upto[-1] = rank
+        else:
+            after.append(skipped)
+            upto.append(rank)
+            open_part = True
+    return pd.DataFrame({"_place": [rows["_place"].iloc[0]], "_after": [after], "_upto": [upto], "_rest": [left]})
+
+
+def _extra_copies(ranked: DataFrame, budgets: dict[int, tuple[float, float]], stretches: dict[int, int]) -> dict[int, tuple[list, list]]:
+    """Which parts of each source's ranking get one more copy: whole stretches, and parts of others.
+
+    ``budgets`` has each source's words left and the words it may leave. A
+    document that doesn't fit is skipped for good, so each pass goes on after
+    the stretch in which the last one ran out of words.
+    """
+    spark = ranked.sparkSession
+    found: dict[int, tuple[list, list]] = {place: ([], []) for place in budgets}
+    waiting = {place: (0, left) for place, (left, least) in budgets.items() if left > least}
+    while waiting:
+        state = spark.createDataFrame([(place, *rest) for place, rest in waiting.items()], "_at int, _first long, _most double")
+
+        def sent(table: DataFrame) -> DataFrame:
+            return F.broadcast(table) if len(waiting) <= BROADCAST_SOURCES else table
+
+        fits = (F.col("_stretch") >= F.col("_first")) & (F.col("size") <= F.col("_most"))
+        fitting = ranked.join(sent(state), F.col("_place") == F.col("_at")).where(fits).drop("_at")
+        before = Window.partitionBy("_place").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+        ends = (
+            fitting.groupBy("_place", "_stretch", "_most")
+            .agg(F.sum("size").alias("_words"))
+            .withColumn("_left", F.col("_most") - F.coalesce(F.sum("_words").over(before), F.lit(0)))
+            .where((F.col("_left") >= 0) & (F.col("_left") < F.col("_words")))
+            .select(F.col("_place").alias("_at"), F.col("_stretch").alias("_end"), "_left")
+        )
+        cut = {r["_at"]: (r["_end"], r["_left"]) for r in ends.collect()}
+        rows = spark.createDataFrame([(place, *end) for place, end in cut.items()], "_at int, _end long, _left double")
+        filled = (
+            fitting.join(sent(rows), (F.col("_place") == F.col("_at")) & (F.col("_stretch") == F.col("_end")))
+            .select("_place", "_rank", "size", "_left")
+            .groupBy("_place")
+            .applyInPandas(_fill, "_place int, _after array<double>, _upto array<double>, _rest double")
+        )
+        filled = {r["_place"]: r for r in filled.collect()}
+        for place, (first, most) in list(waiting.items()):
+            whole, parts = found[place]
+            end = cut[place][0] if place in cut else stretches[place] + 1
+            whole.append((first, end, most))
+            del waiting[place]
+            if place in cut:
+                parts += [(after, upto, most) for after, upto in zip(filled[place]["_after"], filled[place]["_upto"], strict=True)]
+                if filled[place]["_rest"] > budgets[place][1]:
+                    waiting[place] = (end + 1, filled[place]["_rest"])
+    return found
 
 
 def mix_documents(
@@ -104,45 +153,33 @@ def mix_documents(
     One row per source passes through Spark's driver.
     """
     columns = [c for c in docs.columns if c != "_draw"]
-    narrow = docs.select("source", "size", "_draw", *([weight] if weight else []))
+    narrow = materialize(spark, docs.select("source", "size", "_draw", *([weight] if weight else [])), "mixing-sizes")
     found = narrow.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     targets = source_targets({r["source"]: r["size"] for r in found}, list(weights), most)
-    plan = []
+    plan, budgets, stretches = [], {}, {}
     for place, row in enumerate(found):
         target, size = targets[row["source"]], row["size"]
         certain = math.floor(target / size) if size else 0
-        plan.append((place, row["source"], size, target, certain, target / size - certain if size else 0.0, target - certain * size, -(-row["rows"] // STRETCH_ROWS)))
-    sources = spark.createDataFrame(plan, PLAN_SCHEMA)
+        stretches[place] = -(-row["rows"] // STRETCH_ROWS)
+        budgets[place] = (target - certain * size, GAP * target)
+        plan.append((place, row["source"], size, target, certain, target / size - certain if size else 0.0, stretches[place]))
 
     def placed(df: DataFrame, plan: DataFrame) -> DataFrame:
         joined = df.withColumnRenamed("source", "_of").join(plan, F.col("_of").eqNullSafe(F.col("_source")))
         return _ranked(joined, weight)
 
-    ranked = placed(narrow, sources)
-    before = Window.partitionBy("_place").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = (
-        ranked.groupBy("_place", "_stretch", "_budget")
-        .agg(F.sum("size").alias("_words"))
-        .withColumn("_left", F.col("_budget") - F.coalesce(F.sum("_words").over(before), F.lit(0)))
-        .where((F.col("_left") >= 0) & (F.col("_left") < F.col("_words")))
-        .select(F.col("_place").alias("_at"), F.col("_stretch").alias("_end"), "_left")
-    )
-    cuts = (
-        ranked.join(F.broadcast(stretches) if len(found) <= BROADCAST_SOURCES else stretches, (F.col("_place") == F.col("_at")) & (F.col("_stretch") == F.col("_end")))
-        .select("_place", "_rank", "_draw", "size", "_left")
-        .groupBy("_place")
-        .applyInPandas(_cut, "_place int, _last double, _fillers array<long>")
+    extra = _extra_copies(placed(narrow, spark.createDataFrame(plan, PLAN_SCHEMA)), budgets, stretches)
+    whole = spark.createDataFrame(
+        [(*row, *extra[row[0]]) for row in plan],
+        f"{PLAN_SCHEMA}, _whole array<struct<first:long,end:long,most:double>>, _parts array<struct<after:double,upto:double,most:double>>",
     )
-    ends = stretches.join(cuts, F.col("_at") == F.col("_place")).drop("_place", "_left")
-    whole = materialize(spark, sources.join(ends, F.col("_place") == F.col("_at"), "left").drop("_at"), "mixing-plan")
-    extra = (
-        (F.col("_stretch") < F.coalesce("_end", F.lit(0)))
-        | ((F.col("_stretch") == F.col("_end")) & (F.col("_rank") <= F.col("_last")))
-        | F.array_contains("_fillers", F.col("_draw"))
+    extra = F.expr(
+        "exists(_whole, w -> _stretch >= w.first and _stretch < w.end and size <= w.most) "
+        "or exists(_parts, p -> _rank > p.after and _rank <= p.upto and size <= p.most)"
     )
     return (
         placed(docs, whole)
-        .withColumn("copies", F.col("_certain") + F.coalesce(extra, F.lit(False)).cast("int"))
+        .withColumn("copies", F.col("_certain") + extra.cast("int"))
         .withColumnsRenamed({"_of": "source", "_size": "source_size", "_target": "target"})
         .select(*columns, "source_size", "target", "copies")
     )

@@ -24,7 +24,9 @@ from chronolake.session import materialize
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
+    # A drawing can end in its own start tag. Tags of other names may begin like these.
+    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -45,10 +47,18 @@ LEAST_TEXT = 60
 # Tags, and words in classes, ids and roles, whose contents are not the page's own text.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav title".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "header login masthead menu nav navbar navigation newsletter notice popup promo related replies respond share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar".split()
+    "ads advert advertisement breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "login masthead menu nav navbar navigation newsletter popup promo replies respond "
+    "sidebar sponsor sponsored subscribe toolbar".split()
 )
+# Words that can also name a subject. In a longer class word they count only beside names of parts of a page.
+SUBJECT_WORDS = frozenset("ad banner header notice related share sharing social".split())
+PART_WORDS = frozenset(
+    "area bar bars block bottom box button buttons container content group icon icons inner item items left link links "
+    "list media module outer page post posts right row section site slot top unit widget wrap wrapper".split()
+)
+# What tells that a form or header holds an article, or its title.
+ARTICLE_START = {"form": re.compile(r"<(?:article|main|h1)(?=[\s/>])", re.IGNORECASE), "header": re.compile(r"<h[1-6](?=[\s/>])", re.IGNORECASE)}
 # Start tags that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # The path of the container around a whole page, for text outside all others.
@@ -112,10 +122,24 @@ def generalised(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]
     article inside another can be a comment or an advertisement, so they do there.
     """
     named = [word for m in CLASS.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().split()]
-    parts = {part for word in named for part in re.split(r"[^a-z]+", STATE.sub("", word))}
     whole = tag in ("html", "body", "main") or (tag == "article" and not in_article)
     kept = sorted({re.sub(r"\d+", "", word) for word in named} - {""})
-    return ".".join([tag, *kept]), tag in ASIDE_TAGS or not (whole or ASIDE_WORDS.isdisjoint(parts))
+    return ".".join([tag, *kept]), tag in ASIDE_TAGS or (not whole and any(map(names_aside, named)))
+
+
+def names_aside(word: str) -> bool:
+    """Whether a class word names something beside the page's text."""
+    parts = set(re.split(r"[^a-z]+", STATE.sub("", word))) - {""}
+    subjects = parts & SUBJECT_WORDS
+    return not ASIDE_WORDS.isdisjoint(parts) or bool(subjects and parts - subjects <= PART_WORDS)
+
+
+def holds_article(tag: str, source: str, start: int, in_article: bool) -> bool:
+    """Whether a form around an article, or a header inside one, begins at ``start``."""
+    if tag not in ARTICLE_START or (tag == "header" and not in_article):
+        return False
+    end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, start)
+    return ARTICLE_START[tag].search(source, start, end.start() if end else len(source)) is not None
 
 
 def read_page(source: str) -> Page:
@@ -189,7 +213,9 @@ def read_page(source: str) -> Page:
         ends = CLOSES.get(tag, {"p"})
         if stack and (stack[-1][0] in ends or stack[-1][0] == "p"):
             close(len(stack) - 1)
-        name, beside = generalised(tag, m[4], tag == "article" and any(open_tag == "article" for open_tag, _, _ in stack))
+        in_article = any(open_tag == "article" for open_tag, _, _ in stack) if tag in ("article", "header") else False
+        name, beside = generalised(tag, m[4], in_article)
+        beside = beside and not holds_article(tag, source, at, in_article)
         path.append(name)
         container = None
         if tag in CONTAINERS:

@@ -241,6 +241,18 @@ def test_page_text_needs_no_container_tags(spark):
     assert found == ["Title\nOne.", "Two.", "Three"]
 
 
+def test_page_text_survives_drawings_own_tags_and_forms(spark):
+    found = page_texts(
+        spark,
+        "<body><article><p>One <svg class='i'/> two.</p><svg-icon name=x></svg-icon><p>Three.<svg><text>no</text></svg></p></article></body>",
+        "<body><article><p>One.</p><template-card>Two.</template-card><select-box></select-box><p>Three.</p><select><option>no</select></article></body>",
+        "<body><form action='/'><article><h1>One</h1><p>Two.</p></article><input name=q></form><form>No.</form></body>",
+        "<body><article><p class='social-history'>One.</p><div class='notice-board'>Two.</div><div class='social-links'>No.</div></article></body>",
+        "<body><header><h1>No</h1></header><article><header><h1>One</h1></header><p>Two.</p><header>No.</header></article></body>",
+    )
+    assert found == ["One two.\nThree.", "One.\nTwo.\nThree.", "One\nTwo.", "One.\nTwo.", "One\nTwo."]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.choice([3, 10, 60, 400])), None, rng.choice("aaaaaabcd"), 0) for i in range(900)] + [(901, None, None, None, 0)]
@@ -252,6 +264,19 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.source_targets({"a": 90, "b": 10}, [1, 2, 3], 3.0) == {"b": 30.0, "a": 70.0}
 
 
+@pytest.mark.parametrize("stretch", [50, 2_000])
+def test_mix_fills_sources_with_a_few_very_long_documents(spark, stretch, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_ROWS", stretch)
+    rng = random.Random(7)
+    rows = [(s, rng.randrange(5, 40), rng.getrandbits(62)) for s in "ab" for _ in range(6_000)]
+    rows += [(s, 30_000, rng.getrandbits(62)) for s in "ab" for _ in range(3)]
+    frame = spark.createDataFrame(rows, "source string, size long, _draw long")
+    mixed = mixing.mix_documents(spark, frame)
+    taken = mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("n"), F.first("target").alias("target")).collect()
+    assert len(taken) == 2 and all(0.99 * r["target"] <= r["n"] <= r["target"] for r in taken)
+    assert mixed.exceptAll(mixing.mix_documents(spark, frame.repartition(3))).count() == 0
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, benchmark, rows):
     windows = {}
     for item in benchmark.collect():
