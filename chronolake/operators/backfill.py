@@ -26,6 +26,8 @@ purchase side of an oversized partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from chronolake.functions.fingerprint import row_hash, tracked_struct
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators.snapshot import latest_ordering
 from chronolake.operators.state import same_item
-from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS
+from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS, LOG_SCHEMAS
 
 
 class EffectiveDates:
@@ -142,6 +144,12 @@ _PURCHASE_VALUES = [
 ]
 
 
+def log_intervals(log: DataFrame, name: str, eff: EffectiveDates, date_col: str = "transaction_date") -> DataFrame:
+    """The rows of a log that are the latest of their key, each with the loads ``[_start, _end)`` over which it is."""
+    keys = LOG_KEYS[name]
+    return key_intervals(eff.tag(log, date_col), keys, [c for c in LOG_SCHEMAS[name].fieldNames() if c not in keys])
+
+
 def state_segments(purchase: DataFrame, product_item: DataFrame, extra_info: DataFrame, dates: DataFrame) -> DataFrame:
     """Every change point of every purchase state over the applied ``dates``.
 
@@ -152,18 +160,17 @@ def state_segments(purchase: DataFrame, product_item: DataFrame, extra_info: Dat
     """
     eff = EffectiveDates(dates)
     counts_from = "known_date" if "known_date" in purchase.columns else "transaction_date"
-    p_int = key_intervals(eff.tag(purchase, counts_from).drop("known_date"), LOG_KEYS["purchase"], _PURCHASE_VALUES)
-    i_int = with_null_prelude(
+    return join_intervals(
+        key_intervals(eff.tag(purchase, counts_from).drop("known_date"), LOG_KEYS["purchase"], _PURCHASE_VALUES),
         key_intervals(eff.tag(product_item), LOG_KEYS["product_item"], _ITEM_VALUES),
-        LOG_KEYS["product_item"],
-        _ITEM_VALUES,
-    )
-    x_int = with_null_prelude(
         key_intervals(eff.tag(extra_info), LOG_KEYS["purchase_extra_info"], ["subsidiary"]),
-        LOG_KEYS["purchase_extra_info"],
-        ["subsidiary"],
     )
 
+
+def join_intervals(p_int: DataFrame, items: DataFrame, extra: DataFrame) -> DataFrame:
+    """Cut the intervals of purchases by those of their items and subsidiaries; see :func:`state_segments`."""
+    i_int = with_null_prelude(items, LOG_KEYS["product_item"], _ITEM_VALUES)
+    x_int = with_null_prelude(extra, LOG_KEYS["purchase_extra_info"], ["subsidiary"])
     p = p_int.select("purchase_id", "_start", "_end", *_PURCHASE_VALUES)
     x = x_int.select(
         F.col("purchase_id").alias("_x_id"),
@@ -248,3 +255,45 @@ def backfill_over_dates(
 ) -> DataFrame:
     """The history over an explicit set of ascending load dates (column ``ref_date``)."""
     return versions_from_segments(state_segments(purchase, product_item, extra_info, dates))
+
+
+def continue_current(current: DataFrame, versions: DataFrame, since: dt.date) -> DataFrame:
+    """The current versions of a history as further loads leave them, with the versions that those opened.
+
+    ``versions`` begin on ``since``, the last date that ``current`` has loaded,
+    where each repeats a current version; that one keeps its row and takes its end.
+    """
+    ends = versions.where(F.col("valid_from") == F.lit(since)).select(F.col("purchase_id").alias("_id"), F.col("valid_to").alias("_to"))
+    kept = current.join(ends, F.col("purchase_id") == F.col("_id"), "left").withColumns(
+        {"valid_to": F.col("_to"), "is_current": F.col("_to").isNull()}
+    )
+    return kept.select(*HISTORY_COLUMNS).unionByName(versions.where(F.col("valid_from") > F.lit(since)))
+
+
+def fill_dates(history: DataFrame, logs: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
+    """``history``, built over ``dates``, as if every day from the first to the last of them had been loaded.
+
+    A log row makes a difference only if it was loaded on a skipped day: its
+    change then shows on that day, not on the next load. So only purchases with
+    such a row, of their own, of their subsidiary or of an item they ever had,
+    are built again. The others keep their versions.
+    """
+    first, last = dates.agg(F.min("ref_date"), F.max("ref_date")).first()
+    if first is None:
+        return history
+    days = history.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("ref_date"))
+    skipped = F.broadcast(days.join(dates, "ref_date", "left_anti").withColumnRenamed("ref_date", "transaction_date"))
+    purchase, items, extra = logs["purchase"], logs["product_item"], logs["purchase_extra_info"]
+    item_key = LOG_KEYS["product_item"]
+    changed_items = items.join(skipped, "transaction_date", "left_semi").select(*item_key).distinct()
+    touched = (
+        purchase.join(skipped, "transaction_date", "left_semi")
+        .select("purchase_id")
+        .unionByName(extra.join(skipped, "transaction_date", "left_semi").select("purchase_id"))
+        .unionByName(purchase.join(changed_items, item_key, "left_semi").select("purchase_id"))
+        .distinct()
+    )
+    rebuilt = backfill_over_dates(
+        purchase.join(touched, "purchase_id", "left_semi"), items, extra.join(touched, "purchase_id", "left_semi"), days
+    )
+    return history.join(touched, "purchase_id", "left_anti").select(*HISTORY_COLUMNS).unionByName(rebuilt)

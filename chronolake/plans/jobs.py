@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators import integrity, quality, scd2
-from chronolake.operators.backfill import backfill_over_dates
+from chronolake.operators.backfill import backfill_over_dates, fill_dates
 from chronolake.operators.receipts import with_known_date
 from chronolake.operators.snapshot import snapshot
 from chronolake.operators.state import purchase_state
 from chronolake.functions.fingerprint import row_hash
 from chronolake.plans import audits, commerce, ledgers
-from chronolake.plans.loads import replay_calendar
+from chronolake.plans.loads import merge_dates, publish_merged, replay_calendar
 from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS, SUM_MONEY
 from chronolake.session import fresh_dir, materialize
 from chronolake.sources.history_store import HistoryStore
@@ -32,6 +32,7 @@ SNAPSHOT_DATE = dt.date(2021, 6, 30)
 MERGE_DATE = dt.date(2022, 6, 15)
 BACKDATED_DATE = dt.date(2021, 9, 15)
 AS_OF_DATE = dt.date(2021, 10, 1)
+ARCHIVED_DATE = dt.date(2021, 12, 31)
 AUDITED_PURCHASE = 3000000001
 YEAR_START, YEAR_END = dt.date(2021, 1, 1), dt.date(2022, 1, 1)
 
@@ -436,6 +437,42 @@ def cli_daily_load(spark: SparkSession, root: str, ref_date: dt.date | None = ME
     return store.latest()
 
 
+def resume_history_load(
+    spark: SparkSession, root: str, archived: dt.date = ARCHIVED_DATE, loads: int = 2
+) -> DataFrame:
+    """Go on loading after the log rows up to ``archived`` are gone; the final published history.
+
+    The history up to then is published with the latest row of each log key.
+    The later dates are merged in ``loads`` steps, each of which reads only what
+    the step before published and the log rows loaded since.
+    """
+    store = HistoryStore(spark, fresh_dir(spark, "resumed-history"))
+    logs = _logs(spark, root)
+    dates = [r["ref_date"] for r in applied_dates(read_table(spark, root, "run_calendar")).orderBy("ref_date").collect()]
+    early = [day for day in dates if day <= archived]
+    if early:
+        publish_merged(store, merge_dates(spark, logs, store, early), last=early[-1])
+        logs = {name: log.where(F.col("transaction_date") > F.lit(archived)) for name, log in logs.items()}
+    late = dates[len(early) :]
+    for start in range(0, len(late), max(1, -(-len(late) // loads))):
+        step = late[start : start + max(1, -(-len(late) // loads))]
+        publish_merged(store, merge_dates(spark, logs, store, step), last=step[-1])
+    return store.latest()
+
+
+def fill_skipped_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Load the dates that the calendar skipped into the published history; the completed history.
+
+    Only purchases that a skipped date can change are built again.
+    """
+    store = HistoryStore(spark, fresh_dir(spark, "filled-history"))
+    store.publish(store.write_table(_history(spark, root)), label="scheduled loads")
+    logs = _logs(spark, root)
+    filled = fill_dates(store.latest(), logs, applied_dates(read_table(spark, root, "run_calendar")))
+    store.publish(store.write_table(filled), label="with skipped dates")
+    return store.latest()
+
+
 def history_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the history as one version per applied date and read the newest back.
 
