@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronolake.functions.text import folded
+from chronolake.operators.snapshot import latest_ordering
+
 
 def items_per_product(item_snapshot: DataFrame) -> DataFrame:
     """Per product: the ascending distinct item ids and the number of item keys.
@@ -107,3 +110,35 @@ def late_subsidiary_versions(history: DataFrame) -> DataFrame:
 def subsidiary_delay_distribution(late: DataFrame) -> DataFrame:
     """How many purchases got their subsidiary after each number of days (from late_subsidiary_versions)."""
     return late.groupBy("delay_days").agg(F.count(F.lit(1)).cast("long").alias("purchases"))
+
+
+# The first letter of each status, and the lifecycles that a purchase can have, a question
+# mark standing for any status. Neighbouring equal statuses are one step.
+STATUS_LETTERS = {"INICIADA": "I", "APROVADA": "A", "CANCELADA": "C", "REEMBOLSADA": "R"}
+LIFECYCLES = "^[I?]+([A?]+[R?]*|[C?]+)?$"
+
+
+def impossible_lifecycles(purchase: DataFrame) -> DataFrame:
+    """Purchases whose statuses, oldest first, are no lifecycle whatever unknown ones stand for.
+
+    One row per purchase with its ``statuses``, whether its latest row is
+    ``paid``, and that row's total. Repeated rows count once. A purchase has a
+    handful of distinct rows, so they are gathered in one list.
+    """
+    order = latest_ordering(purchase.columns, ["purchase_id"])
+    events = purchase.groupBy("purchase_id").agg(F.sort_array(F.array_distinct(F.collect_set(order))).alias("_events"))
+    known = F.create_map(*[F.lit(x) for status in STATUS_LETTERS for x in (status, status)])
+    statuses = F.transform("_events", lambda e: F.try_element_at(known, F.coalesce(folded(e["purchase_status"]), F.lit(""))))
+    letters = F.create_map(*[F.lit(x) for pair in STATUS_LETTERS.items() for x in pair])
+    path = F.array_join(F.transform("statuses", lambda s: F.when(s.isNull(), F.lit("?")).otherwise(F.try_element_at(letters, F.coalesce(s, F.lit(""))))), "")
+    latest = F.element_at("_events", -1)
+    return (
+        events.withColumn("statuses", statuses)
+        .where(~path.rlike(LIFECYCLES))
+        .select(
+            "purchase_id",
+            "statuses",
+            latest["release_date"].isNotNull().alias("paid"),
+            latest["purchase_total_value"].alias("purchase_total_value"),
+        )
+    )

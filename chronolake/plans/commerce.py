@@ -205,3 +205,28 @@ def producer_restatement(history: DataFrame, day: dt.date) -> DataFrame:
         "restated",
         (F.coalesce("gmv_now", F.lit(0)) - F.coalesce("gmv_as_of", F.lit(0))).cast(DIFF_MONEY),
     )
+
+
+def also_bought(view: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that most of its buyers also bought.
+
+    ``view`` has buyer_id and product_id, one row per purchase; ids below 1 and
+    NULL are left out. Buying again adds nothing. Pairs are counted in the task
+    that joins them before they are shuffled, and a buyer of very many products
+    is split over several tasks by adaptive execution. Ties go to the smaller
+    product.
+    """
+    bought = view.where("buyer_id >= 1 and product_id >= 1").select("buyer_id", "product_id").distinct()
+    # The hash as a second key has both sides shuffled for the join itself, which lets it be split.
+    own = bought.withColumn("_deal", F.xxhash64("buyer_id"))
+    other = own.withColumnRenamed("product_id", "other_product_id")
+    pairs = own.join(other, ["buyer_id", "_deal"]).where("product_id <> other_product_id")
+    shared = pairs.groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("shared_buyers"))
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "other_product_id")
+    return (
+        shared.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .join(buyers, "product_id")
+        .select("product_id", "rank", "other_product_id", "shared_buyers", "buyers", (F.col("shared_buyers") / F.col("buyers")).alias("share"))
+    )

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from chronolake.functions.temporal import applied_dates
 from chronolake.operators import integrity, quality, scd2
 from chronolake.operators.backfill import backfill_over_dates, fill_dates
+from chronolake.operators.cleaning import clean_log
+from chronolake.operators.erasure import erase_buyers
 from chronolake.operators.receipts import with_known_date
 from chronolake.operators.snapshot import snapshot
 from chronolake.operators.state import purchase_state
 from chronolake.functions.fingerprint import row_hash
 from chronolake.plans import audits, commerce, ledgers
 from chronolake.plans.loads import merge_dates, publish_merged, replay_calendar
-from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS, SUM_MONEY
+from chronolake.schemas import HISTORY_COLUMNS, LOG_KEYS, LOG_SCHEMAS, SUM_MONEY
 from chronolake.session import fresh_dir, materialize
 from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_table
@@ -380,6 +382,16 @@ def rule_violation_rows(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def status_lifecycle_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases whose recorded statuses cannot be a real lifecycle."""
+    return audits.impossible_lifecycles(read_table(spark, root, "purchase"))
+
+
+def also_bought_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each product the ten others that most of its buyers also bought, over current paid purchases."""
+    return commerce.also_bought(commerce.paid(_state_known_on(spark, root)), k)
+
+
 # -- loads ----------------------------------------------------------------------
 
 
@@ -473,6 +485,39 @@ def fill_skipped_dates(spark: SparkSession, root: str) -> DataFrame:
     return store.latest()
 
 
+def clean_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three logs cleaned by the rule catalogue, and the rows set aside; the clean purchase log."""
+    rules = quality.load_rules(read_table(spark, root, "quality_rule"))
+    out = fresh_dir(spark, "clean-logs")
+    for name, log in _logs(spark, root).items():
+        clean, aside = clean_log(log, name, rules)
+        clean.write.parquet(f"{out}/{name}")
+        aside.write.parquet(f"{out}/quarantine/{name}")
+    return spark.read.schema(LOG_SCHEMAS["purchase"]).parquet(f"{out}/purchase")
+
+
+def buyer_erasure(spark: SparkSession, root: str, first: int = 1, last: int = 100) -> DataFrame:
+    """Erase the buyers from ``first`` to ``last`` from the stored purchase log and the history; the new history.
+
+    New copies are complete before the history is switched to them. Then the
+    older ones, which still hold the ids, are removed.
+    """
+    from chronolake.sources import log_files
+
+    buyers = spark.range(first, last + 1).withColumnRenamed("id", "buyer_id")
+    stored = log_files.VersionedLog(spark, fresh_dir(spark, "purchase-log"), "purchase")
+    stored.replace(read_table(spark, root, "purchase"))
+    store = HistoryStore(spark, fresh_dir(spark, "erased-history"))
+    store.publish(store.write_table(_history(spark, root)), label="before the erasure")
+
+    erased = store.write_table(erase_buyers(store.latest(), buyers))
+    stored.replace(erase_buyers(stored.read(), buyers))
+    store.publish(erased, label="after the erasure")
+    stored.remove_older()
+    store.remove_older()
+    return store.latest()
+
+
 def history_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the history as one version per applied date and read the newest back.
 

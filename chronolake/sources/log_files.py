@@ -57,6 +57,38 @@ def read_partitioned_log(spark: SparkSession, path: str, name: str) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+class VersionedLog:
+    """A log partitioned by load date whose rows can be replaced: each version is a folder of its own."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.root, self.name = spark, root.rstrip("/"), name
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Versions that this object wrote; it removes no others.
+        self._own: list[str] = []
+
+    def versions(self) -> list[str]:
+        """Complete versions, oldest first. Spark marks a folder as complete when all its files are there."""
+        found = self._fs.globStatus(self._Path(f"{self.root}/version=*/_SUCCESS")) or []
+        return sorted(status.getPath().getParent().toString() for status in found)
+
+    def replace(self, log: DataFrame) -> None:
+        """Write ``log`` as the next version. Readers see it once it is complete."""
+        known = self.versions()
+        number = int(known[-1].rpartition("=")[2]) + 1 if known else 1
+        path = f"{self.root}/version={number:010d}"
+        write_partitioned_log(log, path)
+        self._own.append(path)
+
+    def read(self) -> DataFrame:
+        return read_partitioned_log(self.spark, self.versions()[-1], self.name)
+
+    def remove_older(self) -> None:
+        """Remove the versions before the newest that this object wrote."""
+        while len(self._own) > 1:
+            self._fs.delete(self._Path(self._own.pop(0)), True)
+
+
 def partition_counts(log: DataFrame, name: str) -> DataFrame:
     """Rows stored per load-date partition of a log."""
     return log.groupBy("transaction_date").agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
