@@ -1,10 +1,14 @@
 """Find license notices by an exact set-similarity join of text blocks with notice templates.
 
 A block of a document matches a template when it holds at least a given share
-of the template's distinct words. The template words are ranked by how often
-the whole corpus uses them, rarest first. A template with n words that needs m
-of them must share at least one of its n - m + 1 rarest with every matching
-block, so only blocks around those words are looked at, and all matches are found.
+of the template's distinct words, and all that tell it from its relatives. The
+template words are ranked by how often the whole corpus uses them, rarest first.
+A template with n words that needs m of them must share at least one of its
+n - m + 1 rarest with every matching block, so only blocks around those words
+are looked at. Each block is found from the rarest template word in it: around a
+word, only it and more frequent ones count, and where fewer than m of these
+stand near, no block can match. So all matches are found. Where matches overlap,
+the one with most words names the license.
 """
 
 from __future__ import annotations
@@ -27,35 +31,53 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Usual wordings of notices, matched by the words they share with a block.
-NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "apache-2": "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "bsd-3": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-sa": "licensed under a creative commons attribution sharealike license",
-    "cc-by": "licensed under a creative commons attribution license",
-    "mpl-2": "subject to the terms of the mozilla public license version 2 0",
-}
+# Usual wordings of notices, matched by the words they share with a block. Words in
+# capitals tell a license from its relatives, and a block must hold them.
+NOTICES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
+    *((f"gpl-{n}", f"licensed under the gnu GENERAL public license version {n}") for n in "23"),
+    *((f"gpl-{n}", f"redistribute it and or modify it under the terms of the gnu GENERAL public license version {n}") for n in "23"),
+    *((f"lgpl-{n.replace(' ', '.')}", f"licensed under the gnu LESSER general public license version {n}") for n in ("2 1", "3")),
+    *((f"lgpl-{n.replace(' ', '.')}", f"redistribute it and or modify it under the terms of the gnu LESSER general public license version {n}") for n in ("2 1", "3")),
+    ("agpl-3", "licensed under the gnu AFFERO general public license version 3"),
+    ("bsd-3", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("mpl-2", "subject to the terms of the MOZILLA public license version 2 0"),
+    ("epl-2", "made available under the terms of the ECLIPSE public license 2 0"),
+    # The parts of a Creative Commons license are written as one word or as two.
+    *(
+        ("-".join(["cc-by", *parts]), f"licensed under a creative commons ATTRIBUTION {' '.join(words)} license")
+        for parts, spellings in {
+            (): [()],
+            ("sa",): [("SHAREALIKE",), ("SHARE ALIKE",)],
+            ("nd",): [("NODERIVATIVES",), ("NO DERIVATIVES",), ("NODERIVS",)],
+            ("nc",): [("NONCOMMERCIAL",), ("NON COMMERCIAL",)],
+            ("nc", "sa"): [("NONCOMMERCIAL", "SHAREALIKE"), ("NON COMMERCIAL", "SHARE ALIKE")],
+            ("nc", "nd"): [("NONCOMMERCIAL", "NODERIVATIVES"), ("NON COMMERCIAL", "NO DERIVATIVES"), ("NONCOMMERCIAL", "NODERIVS")],
+        }.items()
+        for words in spellings
+    ),
+]
 # All template words together are sent to every task; this bounds them.
 MOST_TEMPLATE_WORDS = 100_000
 
 
 @dataclass(frozen=True)
 class Template:
-    """A label, its words in order, and whether they must stand consecutively."""
+    """A label, its words in order, whether they must stand consecutively, and those that a block must hold."""
 
     label: str
     words: tuple[bytes, ...]
     phrase: bool
+    telling: frozenset[bytes] = frozenset()
 
 
-def templates(phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> list[Template]:
-    found = [
-        Template(label, tuple(ascii_words(text)), phrase)
-        for source, phrase in ((phrases, True), (notices, False))
-        for label, text in source.items()
-    ]
+def templates(phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> list[Template]:
+    """The templates. Numbers in a notice tell versions apart, as words in capitals do kinds."""
+    found = [Template(label, tuple(ascii_words(text)), True) for label, text in phrases.items()]
+    for label, text in notices:
+        telling = " ".join(word for word in text.split() if word.isupper() or word.isdigit() and word != "0")
+        found.append(Template(label, tuple(ascii_words(text)), False, frozenset(ascii_words(telling))))
     if sum(len(t.words) for t in found) > MOST_TEMPLATE_WORDS:
         raise ValueError(f"more than {MOST_TEMPLATE_WORDS} template words")
     return found
@@ -75,66 +97,76 @@ def word_frequencies(docs: DataFrame, known: list[Template]) -> dict[bytes, int]
     return dict.fromkeys(wanted, 0) | {bytes(r["word"]): r["n"] for r in counted.collect()}
 
 
+@dataclass(frozen=True)
+class Match:
+    """A block that matches a notice: how many of its words it holds, from where, and their share."""
+
+    template: int
+    n: int
+    start: int
+    share: float
+
+
 class BlockIndex:
     """The templates, reached through the rarest of their words."""
 
     def __init__(self, known: list[Template], frequency: dict[bytes, int], share: float):
         self.known = known
-        self.need = [math.ceil(share * len(set(t.words)) - 1e-9) for t in known]
-        self.by_word: dict[bytes, list[int]] = defaultdict(list)
+        self.sizes = [len(set(t.words)) for t in known]
+        self.need = [max(1, math.ceil(share * size - 1e-9)) for size in self.sizes]
+        # For each rare word its templates, each with the words that are at least as frequent.
+        self.by_word: dict[bytes, list[tuple[int, frozenset[bytes]]]] = defaultdict(list)
         for i, template in enumerate(known):
             rare_first = sorted(set(template.words), key=lambda w: (frequency[w], w))
             # A phrase needs all its words, so its rarest one is enough.
             prefix = 1 if template.phrase else len(rare_first) - self.need[i] + 1
-            for word in rare_first[:prefix]:
-                self.by_word[word].append(i)
+            for rank, word in enumerate(rare_first[:prefix]):
+                self.by_word[word].append((i, frozenset(rare_first[rank:])))
         self.rare = frozenset(self.by_word)
 
-    def matches(self, words: list[bytes]) -> tuple[set[tuple[int, int]], dict[int, float]]:
-        """Places (template, start) of phrases, and the best share of each other template in any block."""
+    def matches(self, words: list[bytes]) -> tuple[set[tuple[int, int]], list[Match]]:
+        """Places (template, start) of phrases, and the best of overlapping blocks that match notices."""
         places: set[tuple[int, int]] = set()
-        shares: dict[int, float] = {}
+        blocks: set[Match] = set()
         if self.rare.isdisjoint(words):
-            return places, shares
-        around: dict[int, list[int]] = defaultdict(list)
+            return places, []
         for at, word in enumerate(words):
-            for i in self.by_word.get(word, ()):
+            for i, counted in self.by_word.get(word, ()):
                 template = self.known[i].words
                 if self.known[i].phrase:
                     starts = (at - k for k, w in enumerate(template) if w == word)
                     places.update((i, s) for s in starts if s >= 0 and tuple(words[s : s + len(template)]) == template)
-                else:
-                    around[i].append(at)
-        for i, hits in around.items():
-            if n := self._most_in_block(words, hits, self.known[i].words):
-                if n >= self.need[i]:
-                    shares[i] = n / len(set(self.known[i].words))
-        return places, shares
-
-    @staticmethod
-    def _most_in_block(words: list[bytes], hits: list[int], template: tuple[bytes, ...]) -> int:
-        """Most distinct template words in a block as long as the template that holds one of the hits."""
-        wanted, length, best = set(template), len(template), 0
-        for hit in hits:
-            inside: Counter[bytes] = Counter()
-            first = max(0, hit - length + 1)
-            for at in range(first, min(len(words), hit + length)):
-                if words[at] in wanted:
-                    inside[words[at]] += 1
-                gone = at - length
-                if gone >= first and words[gone] in wanted:
-                    inside[words[gone]] -= 1
-                    if not inside[words[gone]]:
-                        del inside[words[gone]]
-                best = max(best, len(inside))
-        return best
+                elif len(words) >= self.need[i]:
+                    first = max(0, at - len(template) + 1)
+                    near = words[first : at + len(template)]
+                    if len(counted.intersection(near)) >= self.need[i]:
+                        blocks.update(self._blocks_around(i, near, first, at))
+        return places, self._best_apart(blocks)
+
+    def _blocks_around(self, i: int, near: list[bytes], first: int, at: int) -> Iterator[Match]:
+        """The matching blocks as long as the template, or as the text allows, that hold the word ``at``."""
+        template = self.known[i]
+        length, wanted = len(template.words), frozenset(template.words)
+        for start in range(first, at + 1):
+            block = wanted.intersection(near[start - first : start - first + length])
+            if len(block) >= self.need[i] and template.telling <= block:
+                yield Match(i, len(block), start, len(block) / self.sizes[i])
+
+    def _best_apart(self, blocks: Iterable[Match]) -> list[Match]:
+        """Of blocks that overlap, the one with most words, then the largest share, then the first."""
+        chosen: list[Match] = []
+        for block in sorted(blocks, key=lambda m: (-m.n, -m.share, m.start, m.template)):
+            end = block.start + len(self.known[block.template].words)
+            if all(end <= m.start or m.start + len(self.known[m.template].words) <= block.start for m in chosen):
+                chosen.append(block)
+        return chosen
 
 
 def scan_licenses(
     docs: DataFrame,
     share: float = 0.8,
     phrases: dict[str, str] = PHRASES,
-    notices: dict[str, str] = NOTICES,
+    notices: list[tuple[str, str]] = NOTICES,
 ) -> DataFrame:
     """Every document with the license phrases and notices that its whole text holds.
 
@@ -149,10 +181,10 @@ def scan_licenses(
     def scan(rows: Iterator[tuple]) -> Iterable[tuple]:
         for doc_id, text in rows:
             words = ascii_words(text or "")
-            places, shares = index.matches(words)
+            places, blocks = index.matches(words)
             starts = [start for _, start in places]
             base = {known[i].label for i, _ in places}
-            labels = base | {known[i].label for i in shares}
+            labels = base | {known[m.template].label for m in blocks}
             yield (
                 doc_id,
                 len(words),
@@ -161,7 +193,7 @@ def scan_licenses(
                 max(starts, default=None),
                 ",".join(sorted(base)),
                 ",".join(sorted(labels)),
-                1.0 if places else max(shares.values(), default=0.0),
+                1.0 if places else max((m.share for m in blocks), default=0.0),
             )
 
     return map_rows(

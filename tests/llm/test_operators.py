@@ -93,6 +93,45 @@ def test_licenses_match_a_scan_of_every_place(spark):
     assert list(found.sort_values("doc_id")["labels"])[4] == "gpl-3"
 
 
+def test_license_notices_get_their_own_names(spark):
+    texts = {
+        "This program is licensed under the GNU General Public License, version 2 or later": "gpl-2",
+        "licensed under the GNU Lesser General Public License version 3": "lgpl-3",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3": "gpl-3",
+        "Licensed under a Creative Commons Attribution 4.0 license": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives license": "cc-by-nc-nd",
+        "licensed under a Creative Commons Attribution-Non-Commercial license": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+        "the general public may read this under a creative roof": "",
+    }
+    rows = [(i, text, "clash") for i, text in enumerate(texts)] + [(100, "so " * 50_000 + list(texts)[1], ""), (1, list(texts)[1], ""), (101, None, "")]
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, labels string")).collect()}
+    assert found == dict(enumerate(texts.values())) | {100: "lgpl-3", 101: ""}
+    assert licenses.scan_licenses(empty(spark)).count() == 0
+
+
+def test_license_blocks_equal_a_look_at_every_block():
+    rng = random.Random(11)
+    known = licenses.templates({}, [(str(i), " ".join(rng.choices("abcdefghijkl", k=rng.randrange(4, 10)))) for i in range(8)])
+    found = 0
+    for _ in range(300):
+        own = [word.encode() for word in rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(40))]
+        index = licenses.BlockIndex(known, {bytes([c]): rng.randrange(9) for c in range(97, 123)}, 0.7)
+        every = set()
+        for i, template in enumerate(known):
+            wanted = set(template.words)
+            for start in range(len(own)):
+                n = len(wanted & set(own[start : start + len(template.words)]))
+                if n >= 0.7 * len(wanted):
+                    every.add((i, n, start))
+        best = index.matches(own)[1]
+        assert {(m.template, m.n, m.start) for m in best} <= every
+        assert bool(best) == bool(every) and max((m.n for m in best), default=0) == max((n for _, n, _ in every), default=0)
+        found += bool(every)
+    assert found > 30
+
+
 def test_preferences_share_the_longest_common_turns(spark):
     turns = "conv_id long, turn int, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "a"), (3, 0, None, None), (4, 0, "user", "only here")]
