@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from chronolake.llm.word_hashes import WordHashes, window_hashes
 from chronolake.session import materialize
 
 WINDOW = 20
+# Texts whose passages are compared with each other before they are shuffled.
+TEXTS_AT_ONCE = 256
 # Difference covers by period: every distance between places is one between two of these, modulo the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
@@ -125,10 +128,21 @@ def repeated_windows(texts: DataFrame, anchors: Anchors) -> DataFrame:
 
     def extend(rows: Iterator[tuple]) -> Iterable[tuple]:
         known = WordHashes()
-        for doc_id, node, text, numbers in rows:
-            codes = known.of(words_of(text))
-            starts = anchors.windows(np.array(numbers), len(codes))
-            yield doc_id, node, starts, window_hashes(codes, anchors.window)[starts].view(np.int64)
+        while part := list(islice(rows, TEXTS_AT_ONCE)):
+            part.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+            starts, passages = [], []
+            for _, _, text, numbers in part:
+                codes = known.of(words_of(text))
+                starts.append(anchors.windows(np.array(numbers), len(codes)))
+                passages.append(window_hashes(codes, anchors.window)[starts[-1]].view(np.int64))
+            # A passage that many texts share leaves the task once. Its later places are known to repeat it.
+            again = np.ones(sum(map(len, passages)), bool)
+            again[np.unique(np.concatenate(passages), return_index=True)[1]] = False
+            for (doc_id, node, _, _), own, passage, later in zip(part, starts, passages, np.split(again, np.cumsum([len(p) for p in passages])[:-1]), strict=True):
+                yield doc_id, node, own[~later], passage[~later]
+                if later.any():
+                    # They go on as repeats of a window of the text's own, before its first word.
+                    yield doc_id, node, np.append(-1, own[later]), np.full(later.sum() + 1, node)
 
     extended = map_rows(texts.select("id", "node", "text", "numbers"), extend, "id long, node long, start array<int>, passage array<long>")
     placed = extended.select("id", "node", F.inline(F.arrays_zip("start", "passage")))
