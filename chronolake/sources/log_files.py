@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronolake.schemas import LOG_SCHEMAS
 
@@ -11,19 +12,9 @@ from chronolake.schemas import LOG_SCHEMAS
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "dateFormat": CSV_DATE_FORMAT,
-    "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
-    # Keep surrounding blanks as they are; fields holding commas or quotes are
-    # quoted with doubled inner quotes; a NULL is an empty, unquoted field and
-    # an empty text a quoted empty field.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-}
+# What a text must hold for its field to be quoted: white space at an end, or a comma, a
+# quote or a line end anywhere. An empty text is quoted too, to tell it from NULL.
+CSV_QUOTED = r'(?U)^\s|\s\z|[,"\r\n]|^\z'
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -96,12 +87,29 @@ def partition_counts(log: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _csv_field(name: str, data_type: T.DataType) -> Column:
+    """A column as the text of a CSV field; NULL is an empty field."""
+    value = F.col(name)
+    if isinstance(data_type, T.TimestampNTZType):
+        value = F.date_format(value, CSV_TIMESTAMP_FORMAT)
+    elif isinstance(data_type, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when(value.rlike(CSV_QUOTED), quoted).otherwise(value)
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def write_log_csv(log: DataFrame, path: str) -> None:
-    """Write ``log`` as CSV files with a header, ISO dates and timestamps and two-decimal money."""
-    writer = log.write
-    for key, value in CSV_WRITE_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    """Write ``log`` as CSV files with a header, ISO dates and timestamps and two-decimal money.
+
+    Lines are built from column expressions: Spark's own CSV writer doesn't
+    quote fields for blanks at their ends, which other readers then drop. Each
+    task writes one file, headed by the column names; a log without rows has no
+    lines at all.
+    """
+    line = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in log.schema.fields])
+    # The lower 33 bits count the rows of a task.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+    log.select(F.when(first, F.concat(F.lit(",".join(log.columns) + "\n"), line)).otherwise(line).alias("value")).write.text(path)
 
 
 def read_log_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

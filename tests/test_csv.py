@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from chronolake.schemas import LANDED_CSV_LINE, PURCHASE
+from chronolake.schemas import LANDED_CSV_LINE, LOG_SCHEMAS, PURCHASE
 from chronolake.sources import landed_csv, log_files
 from chronolake.sources.tables import read_table
 
@@ -86,6 +86,19 @@ def test_partitioned_log_round_trip(spark, small):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, log.collect()), key=str)
 
 
+def test_exported_fields_with_blanks_at_their_ends_are_quoted(spark, tmp_path):
+    values = [" a", "a\t", "a b", "", None, 'say "x"', "1,2", "\u00a0n"]
+    rows = [(k, 1, value, None, None) for k, value in enumerate(values)]
+    path = str(tmp_path / "extra")
+    log_files.write_log_csv(spark.createDataFrame(rows, LOG_SCHEMAS["purchase_extra_info"]).coalesce(1), path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines[0] == "purchase_id,purchase_partition,subsidiary,transaction_datetime,transaction_date"
+    fields = ['" a"', '"a\t"', "a b", '""', "", '"say ""x"""', '"1,2"', '"\u00a0n"']
+    assert sorted(lines[1:]) == sorted(f"{k},1,{field},," for k, field in enumerate(fields))
+    back = log_files.read_log_csv(spark, path, "purchase_extra_info").orderBy("purchase_id").collect()
+    assert [r.subsidiary for r in back] == values
+
+
 def test_lines_written_by_a_standard_csv_writer_parse_back(spark):
     import csv
     import io
