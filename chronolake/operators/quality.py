@@ -23,6 +23,7 @@ blocks a gate instead of passing silently.
 from __future__ import annotations
 
 import decimal
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,59 +102,63 @@ def breaks(rule: Rule, schema: T.StructType) -> Column:
     raise ValueError(f"unknown column rule {rule.rule!r}")
 
 
-def _result(rule: Rule, n: Column, schema: T.StructType) -> Column:
-    mostly = F.lit(rule.mostly).cast(T.DecimalType(3, 2))
-    meta = [
-        F.lit(rule.rule_id).cast("long").alias("rule_id"),
-        F.lit(rule.table_name).alias("table_name"),
-        F.lit(rule.rule).alias("rule"),
-        F.lit(rule.column_name).cast("string").alias("column_name"),
-    ]
-    if rule.rule == ROW_COUNT:
-        within = F.lit(True)
-        if rule.min_value is not None:
-            within = within & (n >= F.lit(rule.min_value).cast("long"))
-        if rule.max_value is not None:
-            within = within & (n <= F.lit(rule.max_value).cast("long"))
-        return F.struct(
-            *meta,
-            n.alias("element_count"),
-            F.lit(0).cast("long").alias("missing_count"),
-            F.when(within, 0).otherwise(1).cast("long").alias("unexpected_count"),
-            mostly.alias("mostly"),
-            within.alias("success"),
-        )
-    if rule.column_name is None or rule.column_name not in schema.fieldNames():
-        return F.struct(
-            *meta,
-            n.alias("element_count"),
-            F.lit(0).cast("long").alias("missing_count"),
-            n.alias("unexpected_count"),
-            mostly.alias("mostly"),
-            F.lit(False).alias("success"),
+def _measurable(rule: Rule, schema: T.StructType) -> bool:
+    return rule.rule != ROW_COUNT and rule.column_name in schema.fieldNames()
+
+
+def counters(rules: list[Rule], schema: T.StructType, count: Callable[[Column], Column] = F.count_if) -> list[Column]:
+    """The aggregates that the results of ``rules`` follow from: rows and, per rule, NULLs, unexpected and measured values.
+
+    Those of two sets of rows add up to those of both. ``count`` aggregates a condition.
+    """
+    columns = [count(F.lit(True)).alias("n")]
+    for k, rule in enumerate(rules):
+        if _measurable(rule, schema):
+            missing = F.col(rule.column_name).isNull()
+            measured = F.lit(True) if rule.rule == NOT_NULL else ~missing
+            columns += [count(missing).alias(f"z{k}"), count(breaks(rule, schema)).alias(f"u{k}"), count(measured).alias(f"m{k}")]
+    return columns
+
+
+def judged(rules: list[Rule], schema: T.StructType) -> Column:
+    """An array with the result of each rule, from the columns that :func:`counters` gave."""
+    n, zero = F.col("n"), F.lit(0).cast("long")
+    found = []
+    for k, rule in enumerate(rules):
+        mostly = F.lit(rule.mostly).cast(T.DecimalType(3, 2))
+        if rule.rule == ROW_COUNT:
+            success = F.lit(True)
+            if rule.min_value is not None:
+                success = success & (n >= F.lit(rule.min_value).cast("long"))
+            if rule.max_value is not None:
+                success = success & (n <= F.lit(rule.max_value).cast("long"))
+            missing, unexpected = zero, F.when(success, 0).otherwise(1).cast("long")
+        elif not _measurable(rule, schema):
+            missing, unexpected, success = zero, n, F.lit(False)
+        else:
+            missing, unexpected, measured = F.col(f"z{k}"), F.col(f"u{k}"), F.col(f"m{k}")
+            success = (measured == 0) | ((measured - unexpected).cast(T.DecimalType(20, 0)) >= mostly * measured)
+        found.append(
+            F.struct(
+                F.lit(rule.rule_id).cast("long").alias("rule_id"),
+                F.lit(rule.table_name).alias("table_name"),
+                F.lit(rule.rule).alias("rule"),
+                F.lit(rule.column_name).cast("string").alias("column_name"),
+                n.alias("element_count"),
+                missing.alias("missing_count"),
+                unexpected.alias("unexpected_count"),
+                mostly.alias("mostly"),
+                success.alias("success"),
+            )
         )
-    col = F.col(rule.column_name)
-    missing = F.count_if(col.isNull()).cast("long")
-    unexpected = F.count_if(breaks(rule, schema)).cast("long")
-    measured = n if rule.rule == NOT_NULL else F.count(col).cast("long")
-    success = (measured == 0) | ((measured - unexpected).cast(T.DecimalType(20, 0)) >= mostly * measured)
-    return F.struct(
-        *meta,
-        n.alias("element_count"),
-        missing.alias("missing_count"),
-        unexpected.alias("unexpected_count"),
-        mostly.alias("mostly"),
-        success.alias("success"),
-    )
+    return F.array(*found)
 
 
 def evaluate(table: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate ``rules`` on ``table`` in one scan; one result row per rule."""
     if not rules:
         return table.sparkSession.createDataFrame([], RULE_RESULT)
-    n = F.count(F.lit(1)).cast("long")
-    results = [_result(rule, n, table.schema) for rule in rules]
-    return table.agg(F.array(*results).alias("_r")).select(F.inline("_r")).select(*RULE_RESULT.fieldNames())
+    return table.agg(*counters(rules, table.schema)).select(F.inline(judged(rules, table.schema)))
 
 
 def run_suites(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
