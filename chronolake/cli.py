@@ -1,13 +1,15 @@
-"""Command line: load one date into a published history, or validate tables.
+"""Command line: load one date into a published history, validate tables, or trace one purchase.
 
     python -m chronolake.cli load --data DIR --history DIR [--date YYYY-MM-DD]
     python -m chronolake.cli validate --data DIR [--history DIR] [--tables t1,t2]
+    python -m chronolake.cli trail --history DIR --purchase ID
 
 ``load`` checks the three logs one by one and stops at the first failing log
 before any merge, merges the date (yesterday by default), validates the merged
 history and publishes it only if it passes; the rule results are written as a
 report only when the load succeeds. ``validate`` prints one verdict per table
-and overall. Both exit with status 1 when a gate fails.
+and overall. Both exit with status 1 when a gate fails. ``trail`` prints every
+version of a purchase, oldest first, as JSON lines.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.operators import quality
+from chronolake.operators import quality, scd2
 from chronolake.plans.loads import PUBLISHED, LoadResult, daily_load
 from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_table
@@ -75,6 +77,9 @@ def main(argv: list[str] | None = None) -> int:
     check.add_argument("--data", required=True)
     check.add_argument("--history")
     check.add_argument("--tables", type=lambda s: [t for t in s.split(",") if t])
+    trail = sub.add_parser("trail", help="print the versions of one purchase")
+    trail.add_argument("--history", required=True)
+    trail.add_argument("--purchase", required=True, type=int)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("chronolake").getOrCreate()
@@ -82,6 +87,11 @@ def main(argv: list[str] | None = None) -> int:
         result = load_date(spark, args.data, HistoryStore(spark, args.history), args.date)
         print(json.dumps({"ref_date": result.ref_date.isoformat(), "outcome": result.outcome, "opened": result.opened, "closed": result.closed}))
         return 0 if result.outcome in SUCCESS_OUTCOMES else 1
+    if args.command == "trail":
+        versions = scd2.entity_history(HistoryStore(spark, args.history).versions_of(args.purchase), args.purchase)
+        for row in versions.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
+        return 0
     verdicts = validate(spark, args.data, args.tables, args.history).collect()
     for row in verdicts:
         print(f"{row.table_name:24s} rules={row.rules_evaluated:3d} failed={row.rules_failed:3d} {'PASS' if row.success else 'FAIL'}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,12 +12,17 @@ from chronolake.plans.loads import PUBLISHED, SOURCE_GATE_FAILED
 from chronolake.sources.history_store import HistoryStore
 
 
-def test_load_publishes_and_writes_the_report(spark, small):
+def test_load_publishes_and_writes_the_report(spark, small, capsys):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/h"
     result = cli.load_date(spark, small, HistoryStore(spark, root), dt.date(2021, 6, 30))
     assert result.outcome == PUBLISHED
     assert os.path.isdir(f"{root}/reports/2021-06-30/json")
     assert HistoryStore(spark, root).latest().count() > 0
+    purchase = HistoryStore(spark, root).latest().first().purchase_id
+    capsys.readouterr()
+    assert cli.main(["trail", "--history", root, "--purchase", str(purchase)]) == 0
+    version = json.loads(capsys.readouterr().out)
+    assert (version["purchase_id"], version["valid_from"], version["is_current"]) == (purchase, "2021-06-30", True)
 
 
 def test_load_stops_at_failing_source_and_exits_one(spark, data_root):
