@@ -9,6 +9,10 @@ Texts that share a band hash form a bucket, and buckets with the same smallest
 text form a group. Every two texts of a group are compared inside tasks, in
 blocks of bounded size; only each text's number of links and the groups it hangs
 together with leave the task, never the pairs.
+
+Where only the classes are wanted, texts that already hang together are not
+compared again, so that the work for a large group of near copies grows with the
+group and not with its square.
 """
 
 from __future__ import annotations
@@ -118,6 +122,16 @@ def node() -> Column:
     return F.xxhash64(row_id(), "text").alias("node")
 
 
+def blocks_needed() -> Column:
+    """The number of blocks that hold the texts of a group."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_WORDS)).cast("int")
+
+
+def own_block() -> Column:
+    """The block of its group that a text is in."""
+    return F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+
+
 def bucket_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """(id, group, below, blocks): the groups each text is in.
 
@@ -129,10 +143,7 @@ def bucket_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
     buckets = banded.groupBy("band").agg(F.min("id").alias("group"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = materialize(spark, buckets, "near-buckets")
     members = materialize(spark, banded.join(buckets, "band").select("id", "n_words", "group").distinct(), "near-members")
-    sizes = members.groupBy("group").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_WORDS)).cast("int").alias("blocks")
-    )
-    sizes = materialize(spark, sizes, "near-groups")
+    sizes = materialize(spark, members.groupBy("group").agg(blocks_needed().alias("blocks")), "near-groups")
     own = members.groupBy("id").agg(F.collect_set(F.struct("group")).alias("groups"))
     listed = own.select("id", F.explode("groups.group").alias("group"), F.col("groups.group").alias("all"))
     below = F.expr("filter(all, g -> g < `group`)")
@@ -195,13 +206,21 @@ def verified_links(texts: DataFrame, groups: DataFrame, threshold: float) -> Dat
     ``texts`` has id and text. Each text of a group in b blocks takes part in b
     comparisons: its own block with itself and with each other one.
     """
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     meets = (
         texts.join(groups, "id")
-        .withColumn("own", own)
+        .withColumn("own", own_block())
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("group", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "id", "below", "text")
     )
+    return compared(meets, threshold)
+
+
+def compared(meets: DataFrame, threshold: float) -> DataFrame:
+    """(id, links, root) of the texts that meet under the same (group, one, two).
+
+    ``meets`` has group, one, two, the block, id, the groups below and the text.
+    If ``one`` and ``two`` differ, only texts of different blocks are compared.
+    """
 
     def verify(rows: Iterator[tuple]) -> Iterable[tuple]:
         for (_, one, two), found in groupby(rows, key=lambda row: row[:3]):
@@ -222,6 +241,92 @@ def verified_links(texts: DataFrame, groups: DataFrame, threshold: float) -> Dat
     return map_rows(meets.repartition(*keys).sortWithinPartitions(*keys), verify, "id long, links long, root long")
 
 
+def first_meetings(members: DataFrame) -> DataFrame:
+    """(group, one, two, side, id): every block of a group meets the group's first block.
+
+    ``members`` has id, group, blocks and own. Only texts of the first block meet
+    several times, once for each other block.
+    """
+    start = F.greatest("own", F.least(F.lit(1), F.col("blocks") - 1))
+    end = F.when(F.col("own") == 0, F.col("blocks") - 1).otherwise(F.col("own"))
+    parted = members.withColumn("one", F.explode(F.sequence(start, end)))
+    return parted.select("group", "one", F.col("one").alias("two"), F.lit(0).alias("side"), "id")
+
+
+def later_meetings(large: DataFrame, loose: DataFrame) -> DataFrame:
+    """(group, one, two, side, id): the loose texts of each group meet the group's blocks after the first.
+
+    ``large`` has id, group, blocks and own, ``loose`` also n_words.
+    """
+    sizes = loose.groupBy(F.col("group").alias("_group")).agg(blocks_needed().alias("parts"))
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
+    asking = loose.join(sizes, F.col("group") == F.col("_group")).select(
+        "group", part.alias("one"), F.explode(F.sequence(F.lit(-1), 1 - F.col("blocks"))).alias("two"), F.lit(0).alias("side"), "id"
+    )
+    asked = large.where("own > 0").join(sizes, F.col("group") == F.col("_group")).select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("one"), (-F.col("own")).alias("two"), F.lit(1).alias("side"), "id"
+    )
+    return asking.unionByName(asked)
+
+
+def class_roots(spark: SparkSession, texts: DataFrame, sizes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """(node, root) of the texts with a link, the same classes as from comparing all texts of each group.
+
+    First every block is compared with the first one of its group. Most texts of
+    a large group of near copies then hang together. Loose texts, which do not
+    hang together with most of their group, are compared with all of it.
+    ``texts`` has id and text, ``sizes`` node and n_words.
+    """
+
+    def links(meetings: DataFrame, name: str) -> DataFrame:
+        meets = texts.join(meetings, "id").select("group", "one", "two", "side", "id", F.array().cast("array<long>"), "text")
+        return materialize(spark, compared(meets, threshold).select(F.col("id").alias("a"), F.col("root").alias("b")), name)
+
+    members = groups.select("id", "group", "blocks", own_block().alias("own"))
+    roots = components(spark, links(first_meetings(members), "near-first-links"))
+    large = members.where("blocks > 2")
+    if large.isEmpty():
+        return roots
+    placed = (
+        large.join(sizes.select(F.col("node").alias("id"), "n_words"), "id")
+        .join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("root", F.coalesce("root", "id"))
+    )
+    placed = materialize(spark, placed, "near-placed")
+    most = placed.groupBy("group", "root").count().groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("most"))
+    loose = materialize(spark, placed.join(most, "group").where("own > 0 and root <> most"), "near-loose")
+    if loose.isEmpty():
+        return roots
+    later = links(later_meetings(large, loose), "near-later-links")
+    return components(spark, later.unionByName(roots.toDF("a", "b")))
+
+
+def texts_to_compare(spark: SparkSession, docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, ...]:
+    """The signed rows, their different texts, the groups in which texts may be near, and the whole texts of those."""
+    bands, rows = choose_bands(threshold, recall)
+    signed = materialize(spark, signed_texts(docs, bands, rows), "signatures")
+    texts = signed.groupBy("words_key").agg(F.min(F.struct("id", "node", "n_words", "bands")).alias("first"), F.count("*").alias("copies"))
+    texts = materialize(spark, texts.select("words_key", "first.*", "copies"), "distinct-texts")
+    groups = materialize(spark, bucket_groups(spark, texts.select(F.col("node").alias("id"), "n_words", "bands")), "near-compared")
+    ids = sent_if_small(materialize(spark, groups.select("id").distinct(), "near-compared-ids"))
+    source = docs.select(node().alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return signed, texts, groups, source
+
+
+def named_classes(spark: SparkSession, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``texts`` with the first text of each one's class: ``class_id`` and ``class_node``."""
+    firsts = texts.select("id", "node").join(roots, "node").groupBy("root").agg(F.min(F.struct("id", "node")).alias("first"))
+    firsts = sent_if_small(materialize(spark, firsts, "near-firsts"))
+    members = roots.join(firsts, "root").select(F.col("node").alias("_member"), "first")
+    return texts.join(members, F.col("node") == F.col("_member"), "left").select(
+        F.col("words_key").alias("_key"),
+        F.col("node").alias("_node"),
+        "copies",
+        F.coalesce("first.id", "id").alias("class_id"),
+        F.coalesce("first.node", "node").alias("class_node"),
+    )
+
+
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per document: its class, its number of links, its number of copies, its node and its class's.
 
@@ -233,39 +338,30 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float
     take part under a negative id made from their text, given as ``id``. Where
     different texts have the same id, ``class_node`` tells their classes apart.
     """
-    bands, rows = choose_bands(threshold, recall)
-    signed = materialize(spark, signed_texts(docs, bands, rows), "signatures")
-    texts = signed.groupBy("words_key").agg(F.min(F.struct("id", "node", "n_words", "bands")).alias("first"), F.count("*").alias("copies"))
-    texts = materialize(spark, texts.select("words_key", "first.*", "copies"), "distinct-texts")
-    groups = materialize(spark, bucket_groups(spark, texts.select(F.col("node").alias("id"), "n_words", "bands")), "near-compared")
-    compared = sent_if_small(materialize(spark, groups.select("id").distinct(), "near-compared-ids"))
-    source = docs.select(node().alias("id"), "text").join(compared, "id", "left_semi").dropDuplicates(["id"])
+    signed, texts, groups, source = texts_to_compare(spark, docs, threshold, recall)
     links = materialize(spark, verified_links(source, groups, threshold), "near-links")
     roots = components(spark, links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    firsts = texts.select("id", "node").join(roots, "node").groupBy("root").agg(F.min(F.struct("id", "node")).alias("first"))
-    firsts = sent_if_small(materialize(spark, firsts, "near-firsts"))
-    members = roots.join(firsts, "root").select(F.col("node").alias("_member"), "first")
     counts = links.groupBy(F.col("id").alias("_linked")).agg(F.sum("links").alias("n_links"))
     classes = (
-        texts.select("words_key", "id", "node", "copies")
-        .join(members, F.col("node") == F.col("_member"), "left")
-        .join(counts, F.col("node") == F.col("_linked"), "left")
-        .select(
-            F.col("words_key").alias("_key"),
-            F.coalesce("first.id", "id").alias("class_id"),
-            F.coalesce("first.node", "node").alias("class_node"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            (F.col("copies") - 1).alias("n_copies"),
-        )
+        named_classes(spark, texts, roots)
+        .join(counts, F.col("_node") == F.col("_linked"), "left")
+        .select("_key", "class_id", "class_node", F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
     )
     return signed.join(classes, F.col("words_key") == F.col("_key")).select(
         "id", "class_id", "n_links", "n_copies", "node", "class_node"
     )
 
 
+def class_nodes(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """(node, class_node) of every row: the classes of ``join_near_duplicates`` without the numbers of links."""
+    signed, texts, groups, source = texts_to_compare(spark, docs, threshold, recall)
+    classes = named_classes(spark, texts, class_roots(spark, source, texts, groups, threshold))
+    return signed.join(classes, F.col("words_key") == F.col("_key")).select("node", "class_node")
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id. Of rows equal in id and text one stays."""
-    classes = materialize(spark, join_near_duplicates(spark, docs, threshold, recall), "near-classes")
+    classes = materialize(spark, class_nodes(spark, docs, threshold, recall), "near-classes")
     dropped = materialize(spark, classes.where("node <> class_node").select("node").distinct(), "near-dropped")
     dropped = sent_if_small(dropped.withColumnRenamed("node", "_dropped"))
     repeated = materialize(spark, classes.groupBy("node").count().where("count > 1").select("node"), "repeated-rows")

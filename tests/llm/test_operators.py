@@ -202,6 +202,41 @@ def test_different_texts_with_one_id_all_stay(spark):
     assert sorted(kept) == sorted((1, t) for t in texts)
 
 
+@pytest.mark.parametrize("block", [3, 7, 1_000])
+def test_classes_of_large_groups_equal_comparing_every_two_texts(spark, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(block)
+    texts = []
+    for _ in range(3):
+        base = sentence(rng, 200).split()
+        for changes in [1, 2, 5, 9, 12] * 8:
+            own = list(base)
+            for at in rng.sample(range(200), changes):
+                own[at] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(own))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    grams = [near_duplicates.ngrams(text.encode().split()) for text in texts]
+    edges = [(a, b) for a, b in combinations(range(len(texts)), 2) if 5 * len(set(grams[a]) & set(grams[b])) >= 4 * len(set(grams[a]) | set(grams[b]))]
+    root = list(range(len(texts)))
+    for a, b in edges:
+        root = [root[a] if r == root[b] else r for r in root]
+    alone = {i for i in range(len(texts)) if root.count(root[i]) == 1}
+    assert alone and len(set(root)) > len(alone)
+    named = frame.withColumn("node", near_duplicates.node())
+    found = named.join(near_duplicates.class_nodes(spark, frame), "node").groupBy("class_node").agg(F.collect_set("doc_id").alias("ids"))
+    assert {frozenset(r["ids"]) for r in found.collect()} == {frozenset(i for i, r in enumerate(root) if r == own) for own in set(root)}
+
+
+def test_meetings_of_a_group_of_near_copies_grow_with_the_group(spark):
+    def meetings(blocks):
+        groups = spark.range(100 * blocks).selectExpr("id", "1 as `group`", f"{blocks} as blocks")
+        return near_duplicates.first_meetings(groups.withColumn("own", near_duplicates.own_block())).count()
+
+    assert meetings(1) == 100
+    # Two for each text, give or take the size of the first block.
+    assert meetings(4) < 2.2 * 400 and meetings(40) < 2.2 * 4_000
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["root"] for r in graph.components(spark, spark.createDataFrame(edges, "a long, b long")).collect()}
