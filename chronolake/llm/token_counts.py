@@ -111,12 +111,12 @@ class TokenCounter:
         return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def _learn(self, pieces: Iterable[str]) -> None:
+        """Remember the counts of all ``pieces``, whatever else has to be forgotten for them."""
         if len(self.known) > MEMORY:
             self.known.clear()
-        for piece in pieces:
-            if piece not in self.known:
-                shown = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-                self.known[piece] = len(self.tokenizer.model.tokenize(shown))
+        for piece in set(pieces).difference(self.known):
+            shown = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+            self.known[piece] = len(self.tokenizer.model.tokenize(shown))
 
     def spans(self, text: str) -> Spans:
         """Tokens of ``text`` with their places, or whole pieces with their places and token counts."""
@@ -136,7 +136,7 @@ class TokenCounter:
             strange = [w for w in words if not is_plain(w)]
             return sum(map(self._library, strange)) + self.count(" ".join(w for w in words if is_plain(w)))
         found = self.pieces.findall(text.lower())
-        self._learn(set(found).difference(self.known))
+        self._learn(found)
         return sum(map(self.known.__getitem__, found))
 
 

@@ -169,6 +169,13 @@ def test_token_counts_equal_whole_encodings(name):
         assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_token_counts_hold_when_remembered_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_counts, "MEMORY", 3)
+    counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ["one two three four five", "one two seven", "five seven eight nine ten one"]:
+        assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, rows):
     named = {i: words(t) for i, t, *_ in rows if i is not None}
     grams = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in named.items()}
