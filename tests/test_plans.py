@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from chronolake.functions.temporal import applied_dates
+from chronolake.operators.backfill import backfill_over_dates
 from chronolake.plans import jobs
+from chronolake.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -58,3 +61,27 @@ def test_purchases_of_a_popular_item_are_split(spark, data_root):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans as for large tables: nothing is sent to every task unless the code asks for it."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _logs_and_dates(spark, root):
+    logs = {name: read_table(spark, root, name) for name in ("purchase", "product_item", "purchase_extra_info")}
+    return logs, applied_dates(read_table(spark, root, "run_calendar"))
+
+
+def test_history_shuffles_each_log_once(spark, small, fixed_plans):
+    logs, dates = _logs_and_dates(spark, small)
+    plan = _plan(backfill_over_dates(*logs.values(), dates))
+    # Three logs; the item keys of the purchases and the items to each other; the item values back.
+    assert plan.count("- Exchange hashpartitioning") == 6
