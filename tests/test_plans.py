@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from chronolake.functions.temporal import applied_dates
-from chronolake.operators.backfill import backfill_over_dates
+from chronolake.operators.backfill import backfill_over_dates, fill_dates
 from chronolake.plans import jobs
 from chronolake.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def test_history_shuffles_each_log_once(spark, small, fixed_plans):
     plan = _plan(backfill_over_dates(*logs.values(), dates))
     # Three logs; the item keys of the purchases and the items to each other; the item values back.
     assert plan.count("- Exchange hashpartitioning") == 6
+
+
+def test_skipped_dates_find_the_purchases_to_rebuild_once(spark, small):
+    logs, dates = _logs_and_dates(spark, small)
+    history = jobs.history_backfill(spark, small)
+    assert "touched-purchases" in _plan(fill_dates(history, logs, dates))
