@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chronolake.functions.fingerprint import row_hash
 from chronolake.functions.temporal import valid_on
 from chronolake.schemas import HISTORY_COLUMNS
+from chronolake.session import materialize
 
 NEW, CHANGED, UNCHANGED = "NEW", "CHANGED", "UNCHANGED"
 CLOSE, OPEN = "CLOSE", "OPEN"
@@ -110,7 +111,8 @@ def scd2_merge(
     """
     if on_out_of_order not in ("error", "allow"):
         raise ValueError("on_out_of_order must be 'error' or 'allow'")
-    actions = merge_actions(classify_changes(state, history, ref_date))
+    # Written once: closing, opening and the check of the order all read them.
+    actions = materialize(history.sparkSession, merge_actions(classify_changes(state, history, ref_date)), "merge-actions")
     if on_out_of_order == "error":
         last = last_applied_date(history)
         if last is not None and ref_date <= last and not actions.isEmpty():

@@ -91,3 +91,7 @@ def test_skipped_dates_find_the_purchases_to_rebuild_once(spark, small):
     logs, dates = _logs_and_dates(spark, small)
     history = jobs.history_backfill(spark, small)
     assert "touched-purchases" in _plan(fill_dates(history, logs, dates))
+
+
+def test_a_merge_compares_the_state_with_the_history_once(spark, small):
+    assert "purchase.parquet" not in _plan(jobs.scd2_merge(spark, small))
