@@ -41,7 +41,8 @@ class DailyGmv:
                 table.tidy(before=batch_id)
                 table.remove_unused()
             table.write_batch(latest_per_key(rows, table.keys), batch_id)
-        touched = logs["purchase"].select("purchase_id").unionByName(logs["purchase_extra_info"].select("purchase_id"))
+        stored = {name: self.tables[name].read_batch(batch_id) for name in ("purchase", "purchase_extra_info")}
+        touched = stored["purchase"].select("purchase_id").unionByName(stored["purchase_extra_info"].select("purchase_id"))
         touched = touched.distinct().withColumnRenamed("purchase_id", "_id")
         before, now = self._counted(touched, batch_id), self._counted(touched, batch_id + 1)
         before = before.select(*self.GROUP, *[(-F.col(c)).alias(c) for c in before.columns if c not in self.GROUP])

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from chronolake.operators.state import purchase_state
 from chronolake.plans import commerce
+from chronolake.sources.tables import read_table
 from chronolake.streaming import reports
+from chronolake.streaming.jobs import stream_daily_gmv
 from tests.helpers import assert_same_bag, spark_rows
 from tests.test_backfill import D, extra_row, item_row, logs, purchase_row
 
@@ -41,3 +43,13 @@ def test_report_follows_each_batch(spark, tmp_path, monkeypatch):
             report.apply(arrived, batch_id)
         expected = commerce.daily_gmv(commerce.paid(purchase_state(*logs(spark, *seen), None)))
         assert_same_bag(spark_rows(report.read()), spark_rows(expected))
+
+
+def test_micro_batches_are_not_kept_in_memory(spark, small, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or self)
+    streamed = stream_daily_gmv(spark, small)
+    logs = [read_table(spark, small, name) for name in ("purchase", "product_item", "purchase_extra_info")]
+    assert_same_bag(spark_rows(streamed), spark_rows(commerce.daily_gmv(commerce.paid(purchase_state(*logs, None)))))
+    assert not kept
