@@ -83,8 +83,15 @@ def _logs_and_dates(spark, root):
 def test_history_shuffles_each_log_once(spark, small, fixed_plans):
     logs, dates = _logs_and_dates(spark, small)
     plan = _plan(backfill_over_dates(*logs.values(), dates))
-    # Three logs; the item keys of the purchases and the items to each other; the item values back.
-    assert plan.count("- Exchange hashpartitioning") == 6
+    # Items; the item keys of the purchases; both to each other; then purchases, subsidiaries and item values together.
+    assert plan.count("- Exchange hashpartitioning") == 5
+
+
+def test_a_history_to_be_stored_is_not_shuffled_again_for_its_ranges(spark, small, fixed_plans):
+    logs, dates = _logs_and_dates(spark, small)
+    plan = _plan(backfill_over_dates(*logs.values(), dates, by_range=True))
+    assert plan.count("- Exchange hashpartitioning") == 4
+    assert plan.count("- Exchange rangepartitioning(purchase_id") == 1
 
 
 def test_skipped_dates_find_the_purchases_to_rebuild_once(spark, small):
