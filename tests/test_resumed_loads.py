@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronolake.operators.backfill import backfill, backfill_over_dates
+from chronolake.operators.snapshot import snapshot
 from chronolake.plans import jobs
+from chronolake.plans.loads import merge_dates, publish_merged
+from chronolake.schemas import LOG_KEYS
+from chronolake.session import fresh_dir
+from chronolake.sources.history_store import HistoryStore
 from chronolake.sources.tables import read_logs, read_table
 from tests.helpers import assert_same_bag, spark_rows
 
@@ -24,3 +29,17 @@ def test_filled_history_equals_a_build_over_every_day(spark, small):
     days = spark.createDataFrame([(first + dt.timedelta(k),) for k in range((last - first).days + 1)], "ref_date date")
     expected = backfill_over_dates(*read_logs(spark, small), days)
     assert_same_bag(spark_rows(jobs.fill_skipped_dates(spark, small)), spark_rows(expected))
+
+
+def test_a_further_load_stores_only_the_rows_that_it_made_the_latest(spark, small):
+    logs = dict(zip(("purchase", "product_item", "purchase_extra_info"), read_logs(spark, small)))
+    store = HistoryStore(spark, fresh_dir(spark, "added-rows"))
+    first, second = dt.date(2021, 9, 30), dt.date(2021, 10, 31)
+    for day in (first, second):
+        publish_merged(store, merge_dates(spark, logs, store, [day]), last=day)
+    manifest = store.newest()
+    for name in ("purchase", "purchase_extra_info"):
+        added = store.read_intervals(name, manifest["rows"][name][-1])
+        assert 0 < added.count() == added.where(F.col("_start") == F.lit(second)).count()
+    for name, log in logs.items():
+        assert_same_bag(spark_rows(store.latest_rows(manifest, name)), spark_rows(snapshot(log, LOG_KEYS[name], second)))
